@@ -66,11 +66,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return out.withColumn("kind", kind)
 
 
+def field_by_name(name: str, fields: str = "fields", header: str = "header_fields") -> Column:
+    """The field under header column ``name``; NULL when absent or out of range.
+
+    It never fails, so Catalyst may evaluate it before or after any filter.
+    """
+    pos = F.nullif(F.array_position(header, name).cast("int"), F.lit(0))
+    return F.try_element_at(F.col(fields), pos)
+
+
 def mapped_strings(classified: DataFrame) -> DataFrame:
     """The staged lines as twelve string columns, mapped by header name."""
     rows = classified.where(F.col("kind") == "row")
-    cols = [F.element_at("fields", F.array_position("header_fields", n).cast("int")).alias(n)
-            for n in STAGING_NAMES]
+    cols = [field_by_name(n).alias(n) for n in STAGING_NAMES]
     return rows.select("source_file", "line_no", "landed_at", *cols)
 
 
@@ -127,9 +135,8 @@ def quarantine(lines: DataFrame, classified: DataFrame | None = None) -> DataFra
     structural = structural.select("source_file", "line_no", F.col("kind").alias("reason"),
                                    "line")
     rows = c.where(F.col("kind") == "row")
-    mapped = rows.select("source_file", "line_no", "line", *[
-        F.element_at("fields", F.array_position("header_fields", n).cast("int")).alias(n)
-        for n in NUMERIC_COLUMNS])
+    mapped = rows.select("source_file", "line_no", "line",
+                         *[field_by_name(n).alias(n) for n in NUMERIC_COLUMNS])
     typed = dict(STAGING_COLUMNS)
     bad = None
     for n in NUMERIC_COLUMNS:

@@ -410,3 +410,15 @@ def bronze_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BRONZE_WRITE_SQL = BATCH_SQL
+
+
+def scd1_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the batch's keyed dealers into the dealer dimension on the surrogate key."""
+    store = seeded_store(spark, tables_dir, "scd1")
+    target = store.read_or_empty(_DEALER.table, _DEALER.schema())
+    source = union_members(spark, tables_dir)
+    store.write(_DEALER.table, upsert(target, source, _DEALER.surrogate_key))
+    return store.read(_DEALER.table)
+
+
+SCD1_MERGE_SQL = star_sql.merged_sql(_DEALER)
