@@ -182,20 +182,23 @@ MEMBER_CHANGES_SQL = " UNION ALL ".join(
     for s in (_BRANCH, _DEALER))
 
 
-def _merged_dims(spark: SparkSession, tables_dir: str, batch: DataFrame
-                 ) -> dict[str, DataFrame]:
-    out = {}
-    for spec in STAR.dimensions:
-        merged, _ = merge_dimension(latest_members(batch, spec),
+def _batch_keys(spark: SparkSession, tables_dir: str, batch: DataFrame
+                ) -> dict[str, DataFrame]:
+    """Per dimension, the batch's members with the keys the merged dimension gives them.
+
+    Every business key of the batch is in its merge source, so resolving batch
+    rows against the source equals resolving them against the whole merged
+    dimension, with smaller joins.
+    """
+    return {spec.name: merge_source(latest_members(batch, spec),
                                     _stored_dim(spark, tables_dir, spec), spec)
-        out[spec.name] = merged
-    return out
+            for spec in STAR.dimensions}
 
 
 def fact_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every batch row with its measures and four keys from the merged dimensions."""
     batch = _batch(spark, tables_dir)
-    return star_join(batch, _merged_dims(spark, tables_dir, batch))
+    return star_join(batch, _batch_keys(spark, tables_dir, batch))
 
 
 FACT_STAR_JOIN_SQL = star_sql.FACT_STAR_JOIN_SQL
@@ -205,7 +208,7 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the batch into the stored fact at its grain; write it as a new version."""
     store = seeded_store(spark, tables_dir, "fact_sales")
     batch = _batch(spark, tables_dir)
-    grains = batch_grains(batch, _merged_dims(spark, tables_dir, batch))
+    grains = batch_grains(batch, _batch_keys(spark, tables_dir, batch))
     fact = store.read_or_empty(STAR.fact_table, STAR.fact_schema())
     store.write(STAR.fact_table, upsert_fact(fact, grains))
     return store.read(STAR.fact_table)
@@ -217,7 +220,7 @@ FACT_SALES_SQL = star_sql.FACT_SALES_SQL
 def measure_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch totals of Revenue and Units_Sold against the fact rows written for them."""
     batch = _batch(spark, tables_dir)
-    grains = batch_grains(batch, _merged_dims(spark, tables_dir, batch))
+    grains = batch_grains(batch, _batch_keys(spark, tables_dir, batch))
     stage = batch.agg(*[F.sum(m).cast("bigint").alias(m) for m in STAR.measures])
     facts = grains.agg(*[F.sum(m).cast("bigint").alias("f_" + m) for m in STAR.measures])
     wide = stage.join(facts)  # two one-row aggregates
