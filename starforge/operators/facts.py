@@ -109,3 +109,50 @@ def fact_with_ids(fact: DataFrame, dims: dict[str, DataFrame],
         out = out.join(d, spec.surrogate_key, "left")
         cols += keep
     return out.select(*cols, *star.measures, star.ratio)
+
+
+# Width, in date keys, of one stored partition of the fact.
+DATE_RANGE_WIDTH = 32
+DATE_RANGE = "date_range"
+
+
+def date_range(key_col: str, width: int = DATE_RANGE_WIDTH):
+    """The stored partition of a date key: ``key div width`` (NULL stays NULL)."""
+    return F.floor(F.col(key_col) / F.lit(width)).cast("bigint")
+
+
+def touched_ranges(grains: DataFrame, star: StarSpec = SALES_STAR,
+                   width: int = DATE_RANGE_WIDTH) -> list:
+    """The date ranges a set of grains falls in, as driver-side values.
+
+    There is at most one value per ``width`` days of the calendar, so the list
+    is small however many rows the grains hold.
+    """
+    date_key = star.keys[-1]
+    rows = grains.select(date_range(date_key, width).alias("r")).distinct().collect()
+    return [r["r"] for r in rows]
+
+
+def in_ranges(ranges: list, column: str = DATE_RANGE):
+    """Predicate on the stored partition column: one of ``ranges`` (NULL matches NULL).
+
+    It names the partition column itself, so the scan prunes partitions.
+    """
+    r = F.col(column)
+    values = [v for v in ranges if v is not None]
+    cond = r.isin(values) if values else F.lit(False)
+    if any(v is None for v in ranges):
+        cond = cond | r.isNull()
+    return cond
+
+
+def with_date_range(fact: DataFrame, star: StarSpec = SALES_STAR,
+                    width: int = DATE_RANGE_WIDTH) -> DataFrame:
+    """Fact rows with their stored partition, laid out for writing.
+
+    Range partitioning on the keys keeps each date range in few tasks (so few
+    files per partition) while splitting a hot range across several tasks.
+    """
+    out = fact.select(*star.fact_columns).withColumn(
+        DATE_RANGE, date_range(star.keys[-1], width))
+    return out.repartitionByRange(F.col(DATE_RANGE), *[F.col(k) for k in star.keys])

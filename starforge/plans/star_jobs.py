@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from starforge.operators.dimensions import (
     assign_keys, existing_members as _existing, key_base, latest_members, lookup_keys,
     merge_dimension, merge_source, new_members as _new, upsert)
-from starforge.operators.facts import batch_grains, fact_with_ids, star_join, upsert_fact
+from starforge.operators.facts import batch_grains, fact_with_ids, star_join
 from starforge.operators.incremental import between_marks, read_mark
 from starforge.operators.quality import grain_duplicates, orphan_keys
 from starforge.operators.reports import performance
 from starforge.plans import star_sql
 from starforge.plans.common import BATCH_SQL, seeded_store, staging, stored_mark, table
 from starforge.plans.pipeline import (
-    StarLocations, catch_up, current_dimensions, initial_load as _initial_load, load_batch,
+    StarLocations, catch_up, initial_load as _initial_load, load_batch, merge_fact, read_fact,
     refreshed_fact)
 from starforge.schemas import SALES_STAR, DimensionSpec
 from starforge.session import run_folder
@@ -209,9 +209,8 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = seeded_store(spark, tables_dir, "fact_sales")
     batch = _batch(spark, tables_dir)
     grains = batch_grains(batch, _batch_keys(spark, tables_dir, batch))
-    fact = store.read_or_empty(STAR.fact_table, STAR.fact_schema())
-    store.write(STAR.fact_table, upsert_fact(fact, grains))
-    return store.read(STAR.fact_table)
+    merge_fact(store, grains)
+    return read_fact(store)
 
 
 FACT_SALES_SQL = star_sql.FACT_SALES_SQL
@@ -249,9 +248,8 @@ def fact_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "left_semi")
     grains = batch_grains(rows, dims)
     store = seeded_store(spark, tables_dir, "fact_restatement")
-    fact = store.read_or_empty(STAR.fact_table, STAR.fact_schema())
-    store.write(STAR.fact_table, upsert_fact(fact, grains))
-    return store.read(STAR.fact_table)
+    merge_fact(store, grains)
+    return read_fact(store)
 
 
 def _fact_restatement_sql() -> str:
@@ -384,7 +382,7 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver, the four dimensions and the fact from nothing; return the fact."""
     where = StarLocations.under(spark, run_folder(spark, "initial"))
     _initial_load(spark, staging(spark, tables_dir), where, catalog_schema="gold")
-    return where.store.read(STAR.fact_table)
+    return read_fact(where.store)
 
 
 INITIAL_LOAD_SQL = star_sql.INITIAL_LOAD_SQL

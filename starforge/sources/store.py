@@ -9,6 +9,14 @@ previous version current.  One writer per table is assumed.
 
 A store may be *seeded* from a folder of plain ``<table>.parquet`` exports:
 until a table has a version of its own, reads fall back to the seed.
+
+Very large tables that change in known slices (the fact changes only in the
+date ranges a load touches) can instead live in one partitioned folder
+``<root>/<table>/current``, where each write replaces just the partitions it
+holds (Spark's dynamic partition overwrite: output is staged and the touched
+partition folders are swapped in at job commit).  A reader sees either the old
+or the new content of each partition; a rerun of an interrupted load repairs
+a partly committed write.
 """
 
 from __future__ import annotations
@@ -40,8 +48,17 @@ class TableStore:
                 found.append(int(m.group(1)))
         return sorted(found)
 
+    def partitioned_path(self, name: str) -> str:
+        return f"{self.table_path(name)}/current"
+
+    def is_partitioned(self, name: str) -> bool:
+        return fs.exists(self.spark, f"{self.partitioned_path(name)}/_SUCCESS")
+
     def current_path(self, name: str) -> str | None:
-        """Path of the newest committed version, else the seed export, else None."""
+        """The partitioned folder, else the newest committed version, else the
+        seed export, else None."""
+        if self.is_partitioned(name):
+            return self.partitioned_path(name)
         for n in reversed(self._versions(name)):
             path = f"{self.table_path(name)}/v{n:08d}"
             if fs.exists(self.spark, f"{path}/_SUCCESS"):
@@ -66,6 +83,18 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def write_partitions(self, name: str, df: DataFrame, by: str) -> str:
+        """Write ``df`` into the partitioned folder of ``name``.
+
+        The first write creates the folder with every partition; later writes
+        replace only the partitions that ``df`` holds and leave the rest.
+        """
+        path = self.partitioned_path(name)
+        mode = "dynamic" if self.is_partitioned(name) else "static"
+        (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+           .partitionBy(by).parquet(path))
+        return path
+
     def write(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``name`` and return its path."""
         versions = self._versions(name)
