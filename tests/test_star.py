@@ -145,3 +145,24 @@ def test_split_load_equals_single_load(spark, scratch):
     # replaying changes nothing
     assert not load_batch(spark, staging, split).loaded
     assert _fact_rows(split) == _fact_rows(whole)
+
+
+def test_window_bounds():
+    from starforge.plans.pipeline import window_bounds
+    cursors = [(f"DT{d:05d}", d) for d in (3, 4, 9, 10, 11, 30)] + [("DTx", None)]
+    assert window_bounds(cursors, "DT00002", 5) == ["DT00004", "DT00011", "DT00030", "DTx"]
+    assert window_bounds(cursors, "DT00030", 5) == ["DTx"]
+    assert window_bounds([], "DT00001", 5) == []
+
+
+@pytest.mark.parametrize("width", [1, 3, 30])
+def test_catch_up_equals_one_load(spark, scratch, width):
+    from starforge.plans.pipeline import catch_up
+    staging = _staging(spark)
+    whole = StarLocations.under(spark, f"{scratch}/whole")
+    load_batch(spark, staging, whole)
+    windows = StarLocations.under(spark, f"{scratch}/w{width}")
+    results = catch_up(spark, staging, windows, width)
+    assert len(results) == -(-8 // width)
+    assert _fact_rows(windows) == _fact_rows(whole)
+    assert catch_up(spark, staging, windows, width) == []
