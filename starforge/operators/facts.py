@@ -150,9 +150,10 @@ def with_date_range(fact: DataFrame, star: StarSpec = SALES_STAR,
                     width: int = DATE_RANGE_WIDTH) -> DataFrame:
     """Fact rows with their stored partition, laid out for writing.
 
-    Range partitioning on the keys keeps each date range in few tasks (so few
-    files per partition) while splitting a hot range across several tasks.
+    The rebalance hint shuffles rows by date range, so each range is written
+    by few tasks into few files, and lets adaptive execution split a hot range
+    across several tasks and merge small ones, with no sampling pass.
     """
     out = fact.select(*star.fact_columns).withColumn(
         DATE_RANGE, date_range(star.keys[-1], width))
-    return out.repartitionByRange(F.col(DATE_RANGE), *[F.col(k) for k in star.keys])
+    return out.hint("rebalance", DATE_RANGE)
