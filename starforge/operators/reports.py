@@ -76,3 +76,42 @@ def performance(fact: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFra
         F.sum("Units_Sold").cast("bigint").alias("Units_Sold"))
     return out.select(spec.business_key, *spec.attributes, "Revenue", "Units_Sold",
                       ratio("Revenue", "Units_Sold").alias("RevPerUnit"))
+
+
+def sales_by_month_category(silver: DataFrame) -> DataFrame:
+    """Revenue, units and revenue per unit per (Year, Month, Model_category).
+
+    The ratio divides the sums; groups follow the calendar the rows were sent
+    with, NULL forming its own group.
+    """
+    out = silver.groupBy("Year", "Month", "Model_category").agg(
+        F.sum("Revenue").cast("bigint").alias("Revenue"),
+        F.sum("Units_Sold").cast("bigint").alias("Units_Sold"))
+    return out.select("Year", "Month", "Model_category", "Revenue", "Units_Sold",
+                      ratio("Revenue", "Units_Sold").alias("RevPerUnit"))
+
+
+def name_history(rows: DataFrame, key: str = "Branch_ID", name: str = "BranchName"
+                 ) -> DataFrame:
+    """Every name a member was sent with, with the first and last Date_ID and row count.
+
+    A type-1 dimension keeps only the latest name; this recovers the renames
+    from staging.  Rows without a key or a Date_ID are left out.
+    """
+    dated = rows.where(F.col(key).isNotNull() & F.col("Date_ID").isNotNull())
+    return dated.groupBy(key, name).agg(
+        F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id"),
+        F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
+def top_by_year(rows: DataFrame, key: str = "Model_ID", n: int = 5) -> DataFrame:
+    """The ``n`` members with the greatest revenue in each year, ties by key.
+
+    Rows are summed per (Year, member) first, so each year's ranking window
+    holds one row per member, not one per sale.
+    """
+    per = rows.groupBy("Year", key).agg(F.sum("Revenue").cast("bigint").alias("Revenue"))
+    w = Window.partitionBy("Year").orderBy(F.col("Revenue").desc_nulls_last(),
+                                           F.col(key).asc_nulls_first())
+    ranked = per.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    return ranked.where(F.col("rank") <= n).select("Year", "rank", key, "Revenue")

@@ -17,7 +17,9 @@ from starforge.operators.incremental import (
     mark_frame, min_cursor as _min_cursor, pending_rows, read_mark, advance_mark)
 from starforge.operators.quality import (
     date_conflicts, duplicate_rows, null_counts, profile, shared_names)
-from starforge.operators.reports import report_positions, silver_preview, units_by_year_branch as _units
+from starforge.operators.reports import (
+    name_history, report_positions, sales_by_month_category as _sales_by_month_category,
+    silver_preview, top_by_year, units_by_year_branch as _units)
 from starforge.operators.transform import SILVER_NAMES, enrich, standardize
 from starforge.plans.common import BATCH_SQL, RATIO_SQL, seeded_store, staging, stored_mark
 from starforge.schemas import STAGING_NAMES, STRING_COLUMNS
@@ -323,3 +325,48 @@ FROM (SELECT (SELECT max(last_load) FROM water_table) AS lo,
              (SELECT max(Date_ID) FROM ({BATCH_SQL})) AS m)
 """
 
+
+
+def sales_by_month_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and revenue per unit per year, month and model category."""
+    return _sales_by_month_category(enrich(staging(spark, tables_dir)))
+
+
+SALES_BY_MONTH_CATEGORY_SQL = f"""
+SELECT "Year", "Month", Model_category, Revenue, Units_Sold,
+       {RATIO_SQL.format(r='Revenue', u='Units_Sold')} AS RevPerUnit
+FROM (SELECT "Year", "Month", split_part(Model_ID, '-', 1) AS Model_category,
+             CAST(sum(Revenue) AS BIGINT) AS Revenue, CAST(sum(Units_Sold) AS BIGINT) AS Units_Sold
+      FROM source_cars GROUP BY "Year", "Month", split_part(Model_ID, '-', 1))
+"""
+
+
+def branch_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name each branch was staged with, with its first and last Date_ID."""
+    return name_history(staging(spark, tables_dir))
+
+
+BRANCH_NAME_HISTORY_SQL = """
+SELECT Branch_ID, BranchName, min(Date_ID) AS first_date_id, max(Date_ID) AS last_date_id,
+       count(*) AS row_count
+FROM source_cars WHERE Branch_ID IS NOT NULL AND Date_ID IS NOT NULL
+GROUP BY Branch_ID, BranchName
+"""
+
+TOP_MODELS = 5
+
+
+def top_models_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five models with the greatest staged revenue in each year."""
+    return top_by_year(staging(spark, tables_dir), "Model_ID", TOP_MODELS)
+
+
+TOP_MODELS_BY_YEAR_SQL = f"""
+SELECT "Year", rank, Model_ID, Revenue FROM (
+  SELECT "Year", Model_ID, Revenue,
+         row_number() OVER (PARTITION BY "Year" ORDER BY Revenue DESC NULLS LAST,
+                            Model_ID ASC NULLS FIRST) AS rank
+  FROM (SELECT "Year", Model_ID, CAST(sum(Revenue) AS BIGINT) AS Revenue
+        FROM source_cars GROUP BY "Year", Model_ID))
+WHERE rank <= {TOP_MODELS}
+"""
