@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import feed_reference as ref
-from starforge.operators.feed import apply_mapping, file_headers, quarantine, staged_rows
+from starforge.operators.feed import (
+    apply_mapping, classify_lines, field_by_name, file_headers, quarantine, staged_rows)
 from starforge.operators.feed_audit import file_audit, late_lines, redelivered_files, schema_check
 from starforge.plans.feed_jobs import read_feed
 from starforge.sources.landing import read_landed_files
@@ -94,10 +95,19 @@ def test_redelivered_and_late_lines(spark, data_root):
 
     staged, _, _ = ref.read([(r["source_file"], r["line_no"], r["landed_at"], r["line"])
                              for r in rows])
-    late = late_lines(df).collect()
-    for r in late:
-        assert r["Date_ID"] <= r["prior_max"]
-    assert all(landed_at[r["source_file"]] > min(landed_at.values()) for r in late)
+    dated = {}
+    for row in staged:
+        if row[6] is not None:
+            dated.setdefault(row[0], []).append(row[6])
+    file_max = {f: max(v) for f, v in dated.items()}
+    parsed = classify_lines(df).where("kind = 'row'").select(
+        "source_file", "line_no", field_by_name("Date_ID").alias("d")).collect()
+    want = set()
+    for f, n, d in parsed:
+        prior = [m for g, m in file_max.items() if landed_at[g] < landed_at[f]]
+        if d is not None and prior and d <= max(prior):
+            want.add((f, n, d, max(prior)))
+    assert {tuple(r) for r in late_lines(df).collect()} == want
 
 
 def test_schema_check_flags_missing_and_extra(spark):
