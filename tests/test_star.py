@@ -166,3 +166,19 @@ def test_catch_up_equals_one_load(spark, scratch, width):
     assert len(results) == -(-8 // width)
     assert _fact_rows(windows) == _fact_rows(whole)
     assert catch_up(spark, staging, windows, width) == []
+
+
+def test_registered_tables_follow_each_load(spark, scratch):
+    from starforge.plans.pipeline import read_fact, register_star
+    staging = _staging(spark)
+    where = StarLocations.under(spark, f"{scratch}/catalog")
+    load_batch(spark, staging, where, hi="DT00004")
+    register_star(spark, where.store, "star_registered")
+    assert spark.table("star_registered.factsales").count() == read_fact(where.store).count()
+    load_batch(spark, staging, where)
+    register_star(spark, where.store, "star_registered")
+    got = sorted((tuple(r) for r in spark.table("star_registered.factsales")
+                  .select(*SALES_STAR.fact_columns).collect()), key=repr)
+    want = sorted((tuple(r) for r in read_fact(where.store).collect()), key=repr)
+    assert got == want
+    assert spark.table("star_registered.water_table").first()[0] == "DT00008"
