@@ -10,7 +10,7 @@ the result equal to a global ``row_number``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
@@ -21,23 +21,25 @@ SINGLE_TASK_ROWS = 1_000_000
 ROWS_PER_RANGE = 1_000_000
 
 
-def assign_keys(df: DataFrame, order_by: str, key: str, base: int,
+def assign_keys(df: DataFrame, order_by: str | list[Column], key: str, base: int,
                 single_task_rows: int = SINGLE_TASK_ROWS,
                 rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``key = base + rank`` (1-based) in ascending binary ``order_by`` order.
+    """Add ``key = base + rank`` (1-based) in the order ``order_by``.
 
-    ``order_by`` must be unique and non-NULL in ``df``.
+    ``order_by`` is a column name (ascending, binary for strings) or a list of
+    sort expressions; the order must be total, i.e. no two rows tie.
     """
+    order = [F.col(order_by)] if isinstance(order_by, str) else list(order_by)
     n = df.count()
     if n <= single_task_rows:
-        w = Window.orderBy(F.col(order_by))
+        w = Window.orderBy(*order)
         return df.withColumn(key, (F.lit(base) + F.row_number().over(w)).cast("bigint"))
 
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = -(-n // rows_per_range)
-    ranged = (df.repartitionByRange(parts, F.col(order_by))
-                .sortWithinPartitions(order_by)
+    ranged = (df.repartitionByRange(parts, *order)
+                .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id())
                 .checkpoint(eager=True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import ratio
+from starforge.operators.keys import assign_keys
 from starforge.operators.transform import SILVER_NAMES
 from starforge.schemas import DimensionSpec
 
@@ -37,11 +38,11 @@ def report_sort(report: DataFrame) -> DataFrame:
 def report_positions(report: DataFrame) -> DataFrame:
     """Each report row with its 1-based place in the total order.
 
-    The report has one row per (Year, BranchName), so it is small; the
-    numbering runs in one ordered task over report rows, not data rows.
+    (Year, BranchName) is unique in the report, so the order is total and the
+    positions are numbered like dense keys: in one sorted task for a report of
+    ordinary size, by range partitions with offsets for a very large one.
     """
-    w = Window.orderBy(*report_order())
-    return report.withColumn("position", F.row_number().over(w).cast("bigint"))
+    return assign_keys(report, report_order(), "position", 0)
 
 
 def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:

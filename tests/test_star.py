@@ -182,3 +182,17 @@ def test_registered_tables_follow_each_load(spark, scratch):
     want = sorted((tuple(r) for r in read_fact(where.store).collect()), key=repr)
     assert got == want
     assert spark.table("star_registered.water_table").first()[0] == "DT00008"
+
+
+def test_positions_follow_a_multi_column_order_under_ranges(spark):
+    from starforge.operators.reports import report_order
+    rows = [(y, f"N{i % 7}", (i * 37) % 11 if i % 5 else None)
+            for y in (None, 2020, 2021) for i in range(40)]
+    df = spark.createDataFrame(rows, "Year int, BranchName string, Total_Units long") \
+        .dropDuplicates(["Year", "BranchName"])
+    want = {(r["Year"], r["BranchName"]): i + 1 for i, r in enumerate(
+        df.orderBy(*report_order()).collect())}
+    for single in (10_000, 3):
+        out = assign_keys(df.repartition(5), report_order(), "position", 0,
+                          single_task_rows=single, rows_per_range=4)
+        assert {(r["Year"], r["BranchName"]): r["position"] for r in out.collect()} == want
