@@ -26,9 +26,9 @@ def latest_members(df: DataFrame, spec: DimensionSpec, cursor: str = CURSOR) ->
     """One row per non-NULL business key with the attributes of its latest row.
 
     Latest means the greatest cursor, ties going to the greatest attributes
-    with NULL lowest.  Rows are first reduced to distinct (key, cursor,
-    attributes) with a hash aggregate, so a key that carries a large share
-    of the rows is collapsed map-side before the struct maximum.
+    with NULL lowest: the maximum of a struct of both.  Spark takes a partial
+    maximum inside each map task and shuffles one row per key and task, so a
+    key that carries a large share of the rows never reaches one task whole.
     """
     bk = spec.business_key
     rows = df.where(F.col(bk).isNotNull())
@@ -38,9 +38,8 @@ def latest_members(df: DataFrame, spec: DimensionSpec, cursor: str = CURSOR) ->
     if not spec.attributes:
         return rows.select(bk).distinct()
     attrs = list(spec.attributes)
-    reduced = rows.select(bk, cursor, *attrs).distinct()
     latest = F.max(F.struct(F.col(cursor), *[F.col(a) for a in attrs])).alias("_latest")
-    return reduced.groupBy(bk).agg(latest).select(
+    return rows.groupBy(bk).agg(latest).select(
         bk, *[F.col("_latest")[a].alias(a) for a in attrs])
 
 
