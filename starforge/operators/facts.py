@@ -14,18 +14,13 @@ from starforge.functions import ratio
 from starforge.schemas import SALES_STAR, StarSpec
 
 
-def measure_sums(measures: tuple[str, ...] | list[str], ratio_name: str) -> list:
-    """Sums of the measures (NULL when a group has no value) and their ratio."""
-    num, den = measures[0], measures[1]
-    sums = [F.sum(m).cast("bigint").alias(m) for m in measures]
-    return sums, ratio(F.col(num), F.col(den)).alias(ratio_name)
-
-
 def rollup(rows: DataFrame, grain: list[str], star: StarSpec = SALES_STAR,
            count_as: str | None = None) -> DataFrame:
-    """Sum the measures per grain and recompute the ratio from the sums."""
-    sums, rpu = measure_sums(star.measures, star.ratio)
-    aggs = list(sums)
+    """Sum the measures per grain (NULL when a group has no value) and
+    recompute the ratio from the sums."""
+    num, den = star.measures[0], star.measures[1]
+    rpu = ratio(F.col(num), F.col(den)).alias(star.ratio)
+    aggs = [F.sum(m).cast("bigint").alias(m) for m in star.measures]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = rows.groupBy(*grain).agg(*aggs)

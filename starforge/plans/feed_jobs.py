@@ -19,7 +19,6 @@ from starforge.plans.common import table
 from starforge.schemas import STAGING_NAMES
 from starforge.session import run_folder
 from starforge.sources.landing import read_landed_files
-from starforge.sources.store import TableStore
 
 LANDING = "landing_lines"
 
@@ -45,37 +44,36 @@ def map_and_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_mapping(strings, on_error="null", failures_as="conversion_failures")
 
 
-def stage_feed(lines: DataFrame, staging_store: TableStore, on_error: str = "fail",
-               staging_table: str = "source_cars",
-               quarantine_table: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+def stage_feed(lines: DataFrame, staging_path: str, quarantine_path: str,
+               on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Append the typed rows of landed lines to staging and set bad lines aside.
 
-    The staging table is append-only with no key check: each call adds a new
-    part next to the existing ones.  Returns the staging and quarantine tables
-    as read back.
+    Staging is append-only with no key check: each call adds files next to
+    the existing ones.  Lines that give no row, or give one with a number
+    that does not convert, are appended to the quarantine folder with their
+    reason.  Returns both tables as read back.
     """
-    spark = staging_store.spark
+    spark = lines.sparkSession
     classified = classify_lines(lines)
     rows = apply_mapping(mapped_strings(classified).select(*STAGING_NAMES), on_error)
-    set_aside = quarantine(lines, classified)
-    base = staging_store.root
-    rows.write.mode("append").parquet(f"{base}/{staging_table}")
-    set_aside.write.mode("append").parquet(f"{base}/{quarantine_table}")
-    return (spark.read.parquet(f"{base}/{staging_table}"),
-            spark.read.parquet(f"{base}/{quarantine_table}"))
+    rows.write.mode("append").parquet(staging_path)
+    quarantine(lines, classified).write.mode("append").parquet(quarantine_path)
+    return spark.read.parquet(staging_path), spark.read.parquet(quarantine_path)
 
 
 def source_prep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every landed feed line (NULL mode for bad numbers); return the staged rows."""
-    store = TableStore(spark, run_folder(spark, "source-prep"))
-    staged, _ = stage_feed(landing(spark, tables_dir), store, on_error="null")
+    root = run_folder(spark, "source-prep")
+    staged, _ = stage_feed(landing(spark, tables_dir), f"{root}/source_cars",
+                           f"{root}/quarantine", on_error="null")
     return staged
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that cannot be staged cleanly, with their reason; written beside staging."""
-    store = TableStore(spark, run_folder(spark, "quarantine"))
-    _, aside = stage_feed(landing(spark, tables_dir), store, on_error="null")
+    root = run_folder(spark, "quarantine")
+    _, aside = stage_feed(landing(spark, tables_dir), f"{root}/source_cars",
+                          f"{root}/quarantine", on_error="null")
     return aside
 
 
