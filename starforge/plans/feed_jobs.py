@@ -9,7 +9,6 @@ both have the same shape, so every job works on either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.operators.feed import (
     apply_mapping, classify_lines, mapped_strings, quarantine, staged_rows)

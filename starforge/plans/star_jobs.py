@@ -17,19 +17,18 @@ from starforge.operators.dimensions import (
     assign_keys, existing_members as _existing, key_base, latest_members, lookup_keys,
     merge_dimension, merge_source, new_members as _new, upsert)
 from starforge.operators.facts import batch_grains, fact_with_ids, star_join
-from starforge.operators.incremental import between_marks, read_mark
+from starforge.operators.incremental import between_marks
 from starforge.operators.quality import grain_duplicates, orphan_keys
 from starforge.operators.reports import performance
 from starforge.plans import star_sql
-from starforge.plans.common import BATCH_SQL, seeded_store, staging, stored_mark, table
+from starforge.plans.common import BATCH_SQL, RATIO_SQL, seeded_store, staging, stored_mark, table
 from starforge.plans.pipeline import (
     StarLocations, catch_up, initial_load as _initial_load, load_batch, merge_fact, read_fact,
     refreshed_fact)
 from starforge.schemas import SALES_STAR, DimensionSpec
 from starforge.session import run_folder
-from starforge.sources.store import TableStore
 from starforge.sources.tables import (
-    create_schema, create_table, path_or_empty, read_export, write_bronze)
+    create_schema, create_table, path_or_empty, write_bronze)
 
 STAR = SALES_STAR
 
@@ -220,14 +219,15 @@ def measure_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch totals of Revenue and Units_Sold against the fact rows written for them."""
     batch = _batch(spark, tables_dir)
     grains = batch_grains(batch, _batch_keys(spark, tables_dir, batch))
-    stage = batch.agg(*[F.sum(m).cast("bigint").alias(m) for m in STAR.measures])
-    facts = grains.agg(*[F.sum(m).cast("bigint").alias("f_" + m) for m in STAR.measures])
-    wide = stage.join(facts)  # two one-row aggregates
-    rows = [wide.select(F.lit(m).alias("measure"), F.col(m).alias("staging_total"),
-                        F.col("f_" + m).alias("fact_total"),
-                        (F.col("f_" + m) - F.col(m)).alias("difference"))
-            for m in STAR.measures]
-    return reduce(DataFrame.unionByName, rows)
+    measures = list(STAR.measures)
+
+    def totals(df: DataFrame, name: str) -> DataFrame:
+        wide = df.agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+        return wide.unpivot([], measures, "measure", name)
+
+    joined = totals(batch, "staging_total").join(totals(grains, "fact_total"), "measure")
+    return joined.select("measure", "staging_total", "fact_total",
+                         (F.col("fact_total") - F.col("staging_total")).alias("difference"))
 
 
 MEASURE_RECONCILIATION_SQL = star_sql.MEASURE_RECONCILIATION_SQL
@@ -314,7 +314,6 @@ def branch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _performance_sql(spec: DimensionSpec) -> str:
     cols = ", ".join(f"d.{c}" for c in [spec.business_key, *spec.attributes])
-    from starforge.plans.common import RATIO_SQL
     return (f"SELECT {cols.replace('d.', '')}, Revenue, Units_Sold, "
             f"{RATIO_SQL.format(r='Revenue', u='Units_Sold')} AS RevPerUnit FROM ("
             f"SELECT {cols}, CAST(sum(f.Revenue) AS BIGINT) AS Revenue, "
