@@ -8,6 +8,7 @@ both have the same shape, so every job works on either.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.feed import (
@@ -53,10 +54,16 @@ def stage_feed(lines: DataFrame, staging_path: str, quarantine_path: str,
     reason.  Returns both tables as read back.
     """
     spark = lines.sparkSession
-    classified = classify_lines(lines)
-    rows = apply_mapping(mapped_strings(classified).select(*STAGING_NAMES), on_error)
-    rows.write.mode("append").parquet(staging_path)
-    quarantine(lines, classified).write.mode("append").parquet(quarantine_path)
+    # Both writes read the parsed lines; keep them (spilling to disk as
+    # needed) so each line is split and classified once.  A lost block is
+    # recomputed from the landed lines.
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = apply_mapping(mapped_strings(classified).select(*STAGING_NAMES), on_error)
+        rows.write.mode("append").parquet(staging_path)
+        quarantine(lines, classified).write.mode("append").parquet(quarantine_path)
+    finally:
+        classified.unpersist()
     return spark.read.parquet(staging_path), spark.read.parquet(quarantine_path)
 
 
