@@ -75,12 +75,15 @@ def next_mark(old: str | None, batch_max: str | None) -> str | None:
     return max(old, batch_max, key=lambda s: s.encode("utf-8"))
 
 
-def advance_mark(store: TableStore, batch_max: str | None, table: str = "water_table") -> str:
+def advance_mark(store: TableStore, batch_max: str | None, table: str = "water_table",
+                 old: str | None = None) -> str:
     """Publish ``greatest(stored mark, batch_max)`` as a new control-table version.
 
-    Call it only after every other write of the load has succeeded.
+    ``old`` is the stored mark when the caller already holds it.  Call this
+    only after every other write of the load has succeeded.
     """
-    old = read_mark(store, table)
+    if old is None:
+        old = read_mark(store, table)
     new = next_mark(old, batch_max)
     if new != old:
         write_mark(store, new, table)
