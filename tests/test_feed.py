@@ -148,3 +148,15 @@ def test_landed_files_get_exact_line_numbers(spark, scratch):
     feed = read_feed(read_landed_files(spark, folder))
     assert feed.count() == 4002
     assert feed.where(F.col("BranchName") == "B, 5").count() == 1
+
+
+def test_staging_the_same_feed_twice_doubles_the_rows(spark, data_root, scratch):
+    from starforge.plans.feed_jobs import stage_feed
+    lines = _lines(spark, data_root, "sf0.001")
+    once, _ = stage_feed(lines, f"{scratch}/once", f"{scratch}/once_q", on_error="null")
+    n = once.count()
+    stage_feed(lines, f"{scratch}/twice", f"{scratch}/twice_q", on_error="null")
+    twice, aside = stage_feed(lines, f"{scratch}/twice", f"{scratch}/twice_q", on_error="null")
+    assert twice.count() == 2 * n
+    assert Counter(tuple(r) for r in twice.collect()) == Counter(
+        {k: 2 * v for k, v in Counter(tuple(r) for r in once.collect()).items()})

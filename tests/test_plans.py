@@ -32,3 +32,16 @@ def test_no_python_in_plans(spark, data_root, job):
     text = plan(job(spark, os.path.join(data_root, "sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
+
+
+def test_fact_merge_reads_only_touched_date_ranges(spark, data_root, scratch):
+    from starforge.operators.facts import in_ranges
+    from starforge.plans.common import staging
+    from starforge.plans.pipeline import StarLocations, load_batch
+
+    tables = os.path.join(data_root, "sf0.001")
+    where = StarLocations.under(spark, f"{scratch}/star")
+    load_batch(spark, staging(spark, tables), where, hi="DT02300")
+    path = where.store.partitioned_path("gold_factsales")
+    text = plan(spark.read.parquet(path).where(in_ranges([71])))
+    assert "PartitionFilters: [isnotnull(date_range" in text and "(date_range" in text
