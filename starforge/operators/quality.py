@@ -37,18 +37,25 @@ def duplicate_rows(df: DataFrame, cols: list[str] | None = None,
 
 
 def profile(df: DataFrame, typed_columns: list[tuple[str, str]] = STAGING_COLUMNS,
-            rsd: float = 0.01) -> DataFrame:
+            lg_config_k: int = 14) -> DataFrame:
     """Row count, NULLs, approximate distinct count, least and greatest value.
 
-    One aggregate computes every statistic of every column; the HyperLogLog++
-    estimate with relative standard deviation ``rsd`` stays well within 5%.
-    Numbers compare as numbers and are written as decimal text.
+    One aggregate computes every statistic of every column.  Distinct values
+    are estimated with mergeable HyperLogLog sketches of ``2**lg_config_k``
+    buckets (relative standard error about 0.8% at the default), well within
+    5%; the sketches combine map-side, so no value is shuffled.  Numbers
+    compare as numbers and are written as decimal text.
     """
     names = [n for n, _ in typed_columns]
+    text = {n for n, t in typed_columns if t == "string"}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for n in names:
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(n), lg_config_k))
+        if n in text:
+            # The sketch skips empty strings, which are values: count one if present.
+            estimate = estimate + F.coalesce(F.max((F.col(n) == "").cast("int")), F.lit(0))
         aggs += [F.count_if(F.col(n).isNull()).alias(f"{n}__nulls"),
-                 F.approx_count_distinct(n, rsd).alias(f"{n}__distinct"),
+                 estimate.alias(f"{n}__distinct"),
                  F.min(n).cast("string").alias(f"{n}__min"),
                  F.max(n).cast("string").alias(f"{n}__max")]
     wide = df.agg(*aggs)

@@ -45,3 +45,16 @@ def test_fact_merge_reads_only_touched_date_ranges(spark, data_root, scratch):
     path = where.store.partitioned_path("gold_factsales")
     text = plan(spark.read.parquet(path).where(in_ranges([71])))
     assert "PartitionFilters: [isnotnull(date_range" in text and "(date_range" in text
+
+
+def test_profile_estimates_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+    tables = os.path.join(data_root, "sf0.01")
+    prof = {r["column_name"]: r for r in staging_jobs.feed_profile(spark, tables).collect()}
+    df = spark.read.parquet(os.path.join(tables, "source_cars.parquet"))
+    exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first()
+    total = df.count()
+    for c in df.columns:
+        assert abs(prof[c]["approx_distinct"] - exact[c]) <= 0.05 * exact[c]
+        assert prof[c]["rows"] == total
+        assert prof[c]["nulls"] == df.where(F.col(c).isNull()).count()
