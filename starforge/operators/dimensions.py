@@ -69,6 +69,16 @@ def key_base(dim: DataFrame, key: str) -> int:
     return int(max_key(dim, key).first()["max_key"])
 
 
+def key_base_and_count(dim: DataFrame, new: DataFrame, key: str) -> tuple[int, int]:
+    """The greatest stored key (0 if none) and the number of new members, in one job."""
+    stored = dim.select(F.col(key).cast("bigint").alias("_k"), F.lit(0).alias("_new"))
+    incoming = new.select(F.lit(None).cast("bigint").alias("_k"), F.lit(1).alias("_new"))
+    row = stored.unionByName(incoming).agg(
+        F.coalesce(F.max("_k"), F.lit(0).cast("bigint")).alias("base"),
+        F.coalesce(F.sum("_new"), F.lit(0)).alias("n")).first()
+    return int(row["base"]), int(row["n"])
+
+
 def combine(new: DataFrame, existing: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Newly keyed and existing members: the merge source of the dimension."""
     cols = spec.columns
@@ -94,9 +104,9 @@ def merge_source(members: DataFrame, dim: DataFrame, spec: DimensionSpec) -> Dat
         existing = (existing.select(spec.business_key, spec.surrogate_key)
                     .join(dim.select(*spec.columns).drop(spec.surrogate_key),
                           spec.business_key))
-    new = assign_keys(new_members(lookup, spec).select(spec.business_key, *spec.attributes),
-                      spec.business_key, spec.surrogate_key,
-                      key_base(dim, spec.surrogate_key))
+    fresh = new_members(lookup, spec).select(spec.business_key, *spec.attributes)
+    base, n = key_base_and_count(dim, fresh, spec.surrogate_key)
+    new = assign_keys(fresh, spec.business_key, spec.surrogate_key, base, count=n)
     return combine(new, existing, spec)
 
 

@@ -23,14 +23,15 @@ ROWS_PER_RANGE = 1_000_000
 
 def assign_keys(df: DataFrame, order_by: str | list[Column], key: str, base: int,
                 single_task_rows: int = SINGLE_TASK_ROWS,
-                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                rows_per_range: int = ROWS_PER_RANGE, count: int | None = None) -> DataFrame:
     """Add ``key = base + rank`` (1-based) in the order ``order_by``.
 
     ``order_by`` is a column name (ascending, binary for strings) or a list of
     sort expressions; the order must be total, i.e. no two rows tie.
+    ``count`` is the row count of ``df`` when the caller already knows it.
     """
     order = [F.col(order_by)] if isinstance(order_by, str) else list(order_by)
-    n = df.count()
+    n = df.count() if count is None else count
     if n <= single_task_rows:
         w = Window.orderBy(*order)
         return df.withColumn(key, (F.lit(base) + F.row_number().over(w)).cast("bigint"))
