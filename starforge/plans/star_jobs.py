@@ -22,7 +22,7 @@ from starforge.operators.quality import grain_duplicates, orphan_keys
 from starforge.operators.reports import performance
 from starforge.plans import star_sql
 from starforge.plans.common import BATCH_SQL, RATIO_SQL, seeded_store, staging, stored_mark, table
-from starforge.plans.pipeline import (
+from starforge.plans.star_load import (
     StarLocations, catch_up, initial_load as _initial_load, load_batch, merge_fact, read_fact,
     refreshed_fact)
 from starforge.schemas import SALES_STAR, DimensionSpec

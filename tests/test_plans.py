@@ -37,7 +37,7 @@ def test_no_python_in_plans(spark, data_root, job):
 def test_fact_merge_reads_only_touched_date_ranges(spark, data_root, scratch):
     from starforge.operators.facts import in_ranges
     from starforge.plans.common import staging
-    from starforge.plans.pipeline import StarLocations, load_batch
+    from starforge.plans.star_load import StarLocations, load_batch
 
     tables = os.path.join(data_root, "sf0.001")
     where = StarLocations.under(spark, f"{scratch}/star")

@@ -9,7 +9,7 @@ from starforge.operators.dimensions import latest_members, merge_dimension
 from starforge.operators.facts import star_join, upsert_fact
 from starforge.operators.incremental import between_marks, extract_increment, next_mark
 from starforge.operators.keys import assign_keys
-from starforge.plans.pipeline import STEPS, StarLocations, load_batch, refreshed_fact
+from starforge.plans.star_load import STEPS, StarLocations, load_batch, refreshed_fact
 from starforge.schemas import DIM_BRANCH, SALES_STAR, STAGING_SCHEMA
 from starforge.sources.store import TableStore
 
@@ -148,7 +148,7 @@ def test_split_load_equals_single_load(spark, scratch):
 
 
 def test_window_bounds():
-    from starforge.plans.pipeline import window_bounds
+    from starforge.plans.star_load import window_bounds
     cursors = [(f"DT{d:05d}", d) for d in (3, 4, 9, 10, 11, 30)] + [("DTx", None)]
     assert window_bounds(cursors, "DT00002", 5) == ["DT00004", "DT00011", "DT00030", "DTx"]
     assert window_bounds(cursors, "DT00030", 5) == ["DTx"]
@@ -157,7 +157,7 @@ def test_window_bounds():
 
 @pytest.mark.parametrize("width", [1, 3, 30])
 def test_catch_up_equals_one_load(spark, scratch, width):
-    from starforge.plans.pipeline import catch_up
+    from starforge.plans.star_load import catch_up
     staging = _staging(spark)
     whole = StarLocations.under(spark, f"{scratch}/whole")
     load_batch(spark, staging, whole)
@@ -169,7 +169,7 @@ def test_catch_up_equals_one_load(spark, scratch, width):
 
 
 def test_registered_tables_follow_each_load(spark, scratch):
-    from starforge.plans.pipeline import read_fact, register_star
+    from starforge.plans.star_load import read_fact, register_star
     staging = _staging(spark)
     where = StarLocations.under(spark, f"{scratch}/catalog")
     load_batch(spark, staging, where, hi="DT00004")
