@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 # Range of each integer staging type, as text-free numeric bounds.
 _INTEGER_TYPES = {"bigint": "bigint", "int": "int"}
 
-# One CSV field: a quoted field (a doubled quote stands for one quote) that
-# ends at a comma or the end of the line, or else any run of non-commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+# One CSV field after its separating comma: a quoted field (a doubled quote
+# stands for one quote) that ends at a comma or the end of the line, or else
+# any run of non-commas.  The line is matched with a comma put in front, so
+# every match starts at a separator and none is empty.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +57,7 @@ def csv_fields(line: Column | str) -> Column:
     its enclosing quotes and each doubled quote becomes one quote.  An empty
     field becomes NULL; all other text is kept exactly.
     """
-    raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
