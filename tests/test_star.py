@@ -196,3 +196,16 @@ def test_positions_follow_a_multi_column_order_under_ranges(spark):
         out = assign_keys(df.repartition(5), report_order(), "position", 0,
                           single_task_rows=single, rows_per_range=4)
         assert {(r["Year"], r["BranchName"]): r["position"] for r in out.collect()} == want
+
+
+def test_nothing_new_writes_nothing(spark, scratch):
+    from starforge.sources import fs
+    where = StarLocations.under(spark, f"{scratch}/empty")
+    empty = spark.createDataFrame([sale(date=None)], STAGING_SCHEMA)
+    result = load_batch(spark, empty, where)
+    assert not result.loaded and result.mark == "DT00000"
+    assert not fs.exists(spark, where.bronze_root)
+    assert not fs.exists(spark, where.silver_root)
+    for table in ("gold_dim_branch", "gold_factsales"):
+        assert not where.store.exists(table)
+    assert where.store.read("water_table").first()[0] == "DT00000"
