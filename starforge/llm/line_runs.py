@@ -144,7 +144,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "d
                    .agg(F.collect_set(F.struct("at", "length")).alias("runs")), "line-cuts")
     doc, version, runs, result = unused(docs, "doc", "version", "runs", "result")
     cuts = cuts.withColumnsRenamed({"doc": doc, "version": version, "runs": runs})
-    return (docs.join(cuts, (F.col(doc_id) == F.col(doc))
+    # The cuts grow with the documents, so no input size joins them by broadcast.
+    return (docs.join(cuts.hint("merge"), (F.col(doc_id) == F.col(doc))
                       & (F.xxhash64(text) == F.col(version)), "left")
             .withColumn(result, F.arrow_udf(_without, "struct<text:string,removed:int>")(text, runs))
             .withColumn(text, F.col(f"{result}.text"))

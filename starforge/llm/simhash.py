@@ -151,5 +151,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3,
     [gone] = unused(docs, "gone")
     kept = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
     lost = found.groupBy("doc_id").agg(kept.alias("kept")).where("not kept")
-    return docs.join(lost.select(F.col("doc_id").alias(gone)), F.col(doc_id) == F.col(gone),
-                     "left_anti")
+    # The lost ids grow with the documents, so no input size joins them by broadcast.
+    return docs.join(lost.select(F.col("doc_id").alias(gone)).hint("merge"),
+                     F.col(doc_id) == F.col(gone), "left_anti")
