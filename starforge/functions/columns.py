@@ -41,7 +41,7 @@ def strict_integer(c: Column | str, type_name: str) -> Column:
     """
     target = _INTEGER_TYPES[type_name]
     text = F.trim(_col(c).cast("string"))
-    shaped = text.rlike(r"^[+-]?[0-9]+$")
+    shaped = text.rlike(r"^[+-]?[0-9]+\z")
     return F.when(shaped, text.try_cast(target)).cast(target)
 
 

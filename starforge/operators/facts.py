@@ -128,19 +128,6 @@ def touched_ranges(grains: DataFrame, star: StarSpec = SALES_STAR,
     return [r["r"] for r in rows]
 
 
-def in_ranges(ranges: list, column: str = DATE_RANGE):
-    """Predicate on the stored partition column: one of ``ranges`` (NULL matches NULL).
-
-    It names the partition column itself, so the scan prunes partitions.
-    """
-    r = F.col(column)
-    values = [v for v in ranges if v is not None]
-    cond = r.isin(values) if values else F.lit(False)
-    if any(v is None for v in ranges):
-        cond = cond | r.isNull()
-    return cond
-
-
 def with_date_range(fact: DataFrame, star: StarSpec = SALES_STAR,
                     width: int = DATE_RANGE_WIDTH) -> DataFrame:
     """Fact rows with their stored partition, laid out for writing.

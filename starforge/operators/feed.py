@@ -34,7 +34,7 @@ FIELD_COUNT = len(STAGING_NAMES)
 def strip_cr(line: Column | str) -> Column:
     """The line without one final carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dense surrogate keys that do not depend on partitioning.
 
 New members get ``base + rank`` in ascending business-key order.  A global
-``row_number`` would run in one task, so larger sets are range-partitioned
+``row_number`` would run in one task, so rows are range-partitioned
 by the key, numbered inside each partition, and shifted by the row count of
 all lower partitions.  Range bounds are sampled, so the partitioned rows are
 checkpointed once before they are counted; that fixes the layout and makes
@@ -10,19 +10,16 @@ the result equal to a global ``row_number``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
 
-# Sets up to this size are numbered in a single sorted task.
-SINGLE_TASK_ROWS = 1_000_000
-# Target rows per range partition for larger sets.
+# Target rows per range partition.
 ROWS_PER_RANGE = 1_000_000
 
 
 def assign_keys(df: DataFrame, order_by: str | list[Column], key: str, base: int,
-                single_task_rows: int = SINGLE_TASK_ROWS,
                 rows_per_range: int = ROWS_PER_RANGE, count: int | None = None) -> DataFrame:
     """Add ``key = base + rank`` (1-based) in the order ``order_by``.
 
@@ -32,13 +29,9 @@ def assign_keys(df: DataFrame, order_by: str | list[Column], key: str, base: int
     """
     order = [F.col(order_by)] if isinstance(order_by, str) else list(order_by)
     n = df.count() if count is None else count
-    if n <= single_task_rows:
-        w = Window.orderBy(*order)
-        return df.withColumn(key, (F.lit(base) + F.row_number().over(w)).cast("bigint"))
-
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = -(-n // rows_per_range)
+    parts = 1 + n // rows_per_range
     ranged = (df.repartitionByRange(parts, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())

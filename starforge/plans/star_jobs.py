@@ -26,7 +26,7 @@ from starforge.plans.star_load import (
     StarLocations, catch_up, initial_load as _initial_load, load_batch, merge_fact, read_fact,
     refreshed_fact)
 from starforge.schemas import SALES_STAR, DimensionSpec
-from starforge.session import run_folder
+from starforge.session import run_folder, written
 from starforge.sources.tables import (
     create_schema, create_table, path_or_empty, write_bronze)
 
@@ -187,10 +187,12 @@ def _batch_keys(spark: SparkSession, tables_dir: str, batch: DataFrame
 
     Every business key of the batch is in its merge source, so resolving batch
     rows against the source equals resolving them against the whole merged
-    dimension, with smaller joins.
+    dimension, with smaller joins.  They are written once, so that joins are
+    planned from their true size and do not compute them again.
     """
-    return {spec.name: merge_source(latest_members(batch, spec),
-                                    _stored_dim(spark, tables_dir, spec), spec)
+    return {spec.name: written(merge_source(latest_members(batch, spec),
+                                            _stored_dim(spark, tables_dir, spec), spec),
+                               f"members-{spec.name}")
             for spec in STAR.dimensions}
 
 

@@ -2,15 +2,15 @@
 
 Jobs never invent machine-local scratch folders.  They write below the
 shared folder the cluster names in ``spark.checkpoint.dir``; only when that
-setting is missing (as in a bare local session) do they fall back to a folder
-under the SQL warehouse directory and register it as the checkpoint folder.
+setting is missing do they take the folder set on the context, and in a bare
+local session one under the SQL warehouse directory, which they then register.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK_SUBDIR = "_starforge_checkpoints"
 
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/" + _FALLBACK_SUBDIR
@@ -33,6 +35,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/starforge-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the run's shared folder and read it back.
+
+    The copy survives lost executors, is computed once, and lets Spark plan
+    later joins from its true size.
+    """
+    folder = run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
     try:

@@ -9,25 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.schemas import STAGING_COLUMNS
-
-# Declared database types of the staging columns; strings are bounded text
-# so that the cursor compares by range.
-STAGING_DB_TYPES = ", ".join(
-    f"{name} {'VARCHAR(200)' if t == 'string' else ('BIGINT' if t == 'bigint' else 'INTEGER')}"
-    for name, t in STAGING_COLUMNS)
-
-
 def _quote(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-def cursor_predicates(cursor: str, lo: str | None, bounds: list[str]) -> list[str]:
+def cursor_predicates(cursor: str, lo: str | None, bounds: list[str],
+                      mark: str = '"') -> list[str]:
     """Predicates for the ranges ``(lo, b1], (b1, b2], ..., (bn, +inf)``.
 
+    Spark creates columns with quoted names, so the cursor's name is quoted
+    too, with ``mark`` (a backtick for some databases).
+
     ``bounds`` are split points in ascending order.  Every non-NULL cursor
     above ``lo`` satisfies exactly one predicate; NULL satisfies none.
     """
+    cursor = f"{mark}{cursor.replace(mark, 2 * mark)}{mark}"
     edges = sorted(set(b for b in bounds if lo is None or b > lo))
     lows: list[str | None] = [lo, *edges]
     highs: list[str | None] = [*edges, None]
@@ -51,8 +47,13 @@ def read_jdbc(spark: SparkSession, url: str, table: str, cursor: str = "Date_ID"
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                column_types: str = STAGING_DB_TYPES) -> None:
-    """Append all rows to ``table`` with no key check, creating it when missing."""
-    (df.write.mode("append")
-       .option("createTableColumnTypes", column_types)
-       .jdbc(url, table, properties=properties or {}))
+                column_types: str | None = None) -> None:
+    """Append all rows to ``table`` with no key check, creating it when missing.
+
+    A new table gets the database's own types for Spark's, which hold text of
+    any length, unless ``column_types`` declares others.
+    """
+    writer = df.write.mode("append")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url, table, properties=properties or {})

@@ -10,18 +10,18 @@ previous version current.  One writer per table is assumed.
 A store may be *seeded* from a folder of plain ``<table>.parquet`` exports:
 until a table has a version of its own, reads fall back to the seed.
 
-Very large tables that change in known slices (the fact changes only in the
-date ranges a load touches) can instead live in one partitioned folder
-``<root>/<table>/current``, where each write replaces just the partitions it
-holds (Spark's dynamic partition overwrite: output is staged and the touched
-partition folders are swapped in at job commit).  A reader sees either the old
-or the new content of each partition; a rerun of an interrupted load repairs
-a partly committed write.
+A large table that changes in known slices (the fact changes only in the date
+ranges that a load touches) is kept in parts.  A write puts each part it holds
+into a new folder and then publishes, as one new version of a small listing
+table, which folder each part is in.  Parts that did not change stay where they
+are, readers see the old or the new table as a whole, and a write that stops
+before the listing is published changes nothing.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 from starforge.sources import fs
 
 _VERSION = re.compile(r"^v(\d{8})$")
+_LISTING = "_parts"  # suffix of the table that lists a table's parts
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for NULL
 
 
 class TableStore:
@@ -48,17 +50,18 @@ class TableStore:
                 found.append(int(m.group(1)))
         return sorted(found)
 
-    def partitioned_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/current"
+    def parts(self, name: str) -> dict[str | None, str] | None:
+        """The folder of each part of ``name`` by the part's value; None if not in parts.
 
-    def is_partitioned(self, name: str) -> bool:
-        return fs.exists(self.spark, f"{self.partitioned_path(name)}/_SUCCESS")
+        There are as many as the table has slices, such as months of a calendar.
+        """
+        listing = self.read(f"{name}{_LISTING}")
+        if listing is None:
+            return None
+        return {r["part"]: f"{self.table_path(name)}/{r['folder']}" for r in listing.collect()}
 
     def current_path(self, name: str) -> str | None:
-        """The partitioned folder, else the newest committed version, else the
-        seed export, else None."""
-        if self.is_partitioned(name):
-            return self.partitioned_path(name)
+        """The newest committed version, else the seed export, else None."""
         for n in reversed(self._versions(name)):
             path = f"{self.table_path(name)}/v{n:08d}"
             if fs.exists(self.spark, f"{path}/_SUCCESS"):
@@ -70,35 +73,50 @@ class TableStore:
         return None
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.parts(name) is not None or self.current_path(name) is not None
+
+    def read(self, name: str, only: list | None = None) -> DataFrame | None:
+        """The table, or None if it is missing or has no part yet.
 
-    def read(self, name: str) -> DataFrame | None:
+        Of a table in parts, ``only`` names those to open; the rest is not read.
+        """
+        parts = None if name.endswith(_LISTING) else self.parts(name)
+        if parts is not None:
+            wanted = parts if only is None else {None if v is None else str(v) for v in only}
+            folders = [folder for part, folder in parts.items() if part in wanted]
+            return self.spark.read.parquet(*folders) if folders else None
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_or_empty(self, name: str, schema: T.StructType,
+                      only: list | None = None) -> DataFrame:
         """The table, or an empty relation of ``schema`` when it is missing."""
-        df = self.read(name)
+        df = self.read(name, only)
         if df is None:
             return self.spark.createDataFrame([], schema)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def write_partitions(self, name: str, df: DataFrame, by: str) -> str:
-        """Write ``df`` into the partitioned folder of ``name``.
-
-        The first write creates the folder with every partition; later writes
-        replace only the partitions that ``df`` holds and leave the rest.
-        """
-        path = self.partitioned_path(name)
-        mode = "dynamic" if self.is_partitioned(name) else "static"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-           .partitionBy(by).parquet(path))
-        return path
-
-    def write(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next version of ``name`` and return its path."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self.table_path(name)}/v{nxt:08d}"
+    def write_parts(self, name: str, df: DataFrame, by: str) -> None:
+        """Replace the parts of ``name`` that ``df`` holds, by the value of column ``by``."""
+        old = self.parts(name) or {}
+        batch = f"parts/{uuid.uuid4().hex}"
+        df.write.partitionBy(by).parquet(f"{self.table_path(name)}/{batch}")
+        root = f"{self.table_path(name)}/"
+        listing = {part: folder.removeprefix(root) for part, folder in old.items()}
+        for child in fs.child_names(self.spark, f"{root}{batch}"):
+            if child.startswith(f"{by}="):
+                value = child.partition("=")[2]
+                listing[None if value == _NULL_PART else value] = f"{batch}/{child}"
+        rows = self.spark.createDataFrame(list(listing.items()), "part string, folder string")
+        self.write(f"{name}{_LISTING}", rows.coalesce(1))
+
+    def version_path(self, name: str, version: int) -> str:
+        return f"{self.table_path(name)}/v{version:08d}"
+
+    def write(self, name: str, df: DataFrame, version: int | None = None) -> str:
+        """Write ``df`` as the next version of ``name``, or as ``version``; return its path."""
+        if version is None:
+            version = max(self._versions(name), default=0) + 1
+        path = self.version_path(name, version)
         df.write.mode("overwrite").parquet(path)
         return path

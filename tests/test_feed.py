@@ -143,7 +143,8 @@ def test_landed_files_get_exact_line_numbers(spark, scratch):
         by_file.setdefault(os.path.basename(r["source_file"]), []).append((r["line_no"], r["line"]))
     a = sorted(by_file["a.csv"])
     assert [n for n, _ in a] == list(range(1, 4003))
-    assert a[0][1] == header and a[11][1] == "" and a[12][1] == rows[10]
+    # The carriage return before a line feed is part of the landed line; parsing removes it.
+    assert a[0][1] == header + "\r" and a[11][1] == "\r" and a[12][1] == rows[10] + "\r"
     assert sorted(by_file["b.csv"]) == [(1, header), (2, rows[0]), (3, header), (4, rows[1])]
     feed = read_feed(read_landed_files(spark, folder))
     assert feed.count() == 4002

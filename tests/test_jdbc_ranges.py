@@ -16,7 +16,7 @@ def test_ranges_cover_the_cursor_without_gap_or_overlap(spark):
     df = spark.createDataFrame([(i,) for i in ids], "Date_ID string")
     for bounds in ([], ["DT00010"], ["DT00005", "DT00030", "DT00030", "DT00059"],
                    ["DT00001", "DT00002", "DT00100"]):
-        preds = cursor_predicates("Date_ID", "DT00003", bounds)
+        preds = cursor_predicates("Date_ID", "DT00003", bounds, mark="`")
         hits = reduce(lambda a, b: a + b,
                       [F.when(F.expr(p), 1).otherwise(0) for p in preds])
         counted = {r["Date_ID"]: r["n"] for r in df.select("Date_ID", hits.alias("n")).collect()}
@@ -27,4 +27,4 @@ def test_ranges_cover_the_cursor_without_gap_or_overlap(spark):
 
 def test_quotes_in_bounds_are_escaped():
     preds = cursor_predicates("Date_ID", "a'b", [])
-    assert preds == ["Date_ID IS NOT NULL AND Date_ID > 'a''b'"]
+    assert preds == ['"Date_ID" IS NOT NULL AND "Date_ID" > \'a\'\'b\'']

@@ -34,17 +34,28 @@ def test_no_python_in_plans(spark, data_root, job):
         assert node not in text
 
 
-def test_fact_merge_reads_only_touched_date_ranges(spark, data_root, scratch):
-    from starforge.operators.facts import in_ranges
+def test_fact_merge_opens_only_touched_date_ranges(spark, data_root, scratch, monkeypatch):
     from starforge.plans.common import staging
     from starforge.plans.star_load import StarLocations, load_batch
+    from starforge.sources.store import TableStore
 
     tables = os.path.join(data_root, "sf0.001")
     where = StarLocations.under(spark, f"{scratch}/star")
     load_batch(spark, staging(spark, tables), where, hi="DT02300")
-    path = where.store.partitioned_path("gold_factsales")
-    text = plan(spark.read.parquet(path).where(in_ranges([71])))
-    assert "PartitionFilters: [isnotnull(date_range" in text and "(date_range" in text
+    stored = where.store.parts("gold_factsales")
+    opened, read = [], TableStore.read
+
+    def watched(self, name, only=None):
+        df = read(self, name, only)
+        if name == "gold_factsales":
+            opened.append({f.split("/date_range=")[1].split("/")[0] for f in df.inputFiles()})
+        return df
+
+    monkeypatch.setattr(TableStore, "read", watched)
+    load_batch(spark, staging(spark, tables), where, hi="DT02310")
+    assert len(opened) == 1 and 0 < len(opened[0]) <= 2 < len(stored)
+    now = where.store.parts("gold_factsales")
+    assert {p for p in stored if now[p] != stored[p]} <= opened[0]
 
 
 def test_profile_estimates_within_five_percent(spark, data_root):

@@ -9,7 +9,8 @@ from starforge.operators.dimensions import latest_members, merge_dimension
 from starforge.operators.facts import star_join, upsert_fact
 from starforge.operators.incremental import between_marks, extract_increment, next_mark
 from starforge.operators.keys import assign_keys
-from starforge.plans.star_load import STEPS, StarLocations, load_batch, refreshed_fact
+from starforge.plans import star_load
+from starforge.plans.star_load import StarLocations, load_batch, refreshed_fact
 from starforge.schemas import DIM_BRANCH, SALES_STAR, STAGING_SCHEMA
 from starforge.sources.store import TableStore
 
@@ -42,7 +43,7 @@ def test_keys_equal_a_global_row_number_under_any_partitioning(spark):
         small = assign_keys(ids.repartition(parts), "k", "key", 10)
         assert {r["k"]: r["key"] for r in small.collect()} == expected
         ranged = assign_keys(ids.repartition(parts), "k", "key", 10,
-                             single_task_rows=100, rows_per_range=700)
+                             rows_per_range=700)
         assert {r["k"]: r["key"] for r in ranged.collect()} == expected
 
 
@@ -119,18 +120,34 @@ def _fact_rows(where):
     return sorted((tuple(r) for r in refreshed_fact(where).collect()), key=repr)
 
 
-def test_rerun_after_a_stop_at_any_step_equals_one_run(spark, scratch):
+@pytest.mark.parametrize("step", ["write_bronze", "merge_dimensions", "merge_fact", "_parts",
+                                  "advance_mark"])
+def test_rerun_after_a_failure_at_any_step_equals_one_run(spark, scratch, monkeypatch, step):
+    """Both loads fall into one date range, so the stored rows of the first are at stake."""
     staging = _staging(spark)
     whole = StarLocations.under(spark, f"{scratch}/whole")
     load_batch(spark, staging, whole)
-    want = _fact_rows(whole)
-    for step in STEPS[:-1]:
-        where = StarLocations.under(spark, f"{scratch}/{step}")
-        stopped = load_batch(spark, staging, where, stop_after=step)
-        assert stopped.stopped_after == step
-        load_batch(spark, staging, where)
-        assert _fact_rows(where) == want, step
-        assert TableStore(spark, where.store.root).read("water_table").first()[0] == "DT00008"
+    where = StarLocations.under(spark, f"{scratch}/stopped")
+    load_batch(spark, staging, where, hi="DT00004")
+    before = _fact_rows(where)
+
+    def fail(*_args, **_options):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        if step == "_parts":  # the parts are written, their listing is not
+            write = TableStore.write
+            patch.setattr(TableStore, "write", lambda self, name, *rest: (
+                fail() if name.endswith("_parts") else write(self, name, *rest)))
+        else:
+            patch.setattr(star_load, step, fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load_batch(spark, staging, where)
+    if step != "advance_mark":
+        assert _fact_rows(where) == before
+    load_batch(spark, staging, where)
+    assert _fact_rows(where) == _fact_rows(whole)
+    assert TableStore(spark, where.store.root).read("water_table").first()[0] == "DT00008"
 
 
 def test_split_load_equals_single_load(spark, scratch):
@@ -169,14 +186,12 @@ def test_catch_up_equals_one_load(spark, scratch, width):
 
 
 def test_registered_tables_follow_each_load(spark, scratch):
-    from starforge.plans.star_load import read_fact, register_star
+    from starforge.plans.star_load import read_fact
     staging = _staging(spark)
-    where = StarLocations.under(spark, f"{scratch}/catalog")
+    where = StarLocations.under(spark, f"{scratch}/catalog", catalog_schema="star_registered")
     load_batch(spark, staging, where, hi="DT00004")
-    register_star(spark, where.store, "star_registered")
     assert spark.table("star_registered.factsales").count() == read_fact(where.store).count()
     load_batch(spark, staging, where)
-    register_star(spark, where.store, "star_registered")
     got = sorted((tuple(r) for r in spark.table("star_registered.factsales")
                   .select(*SALES_STAR.fact_columns).collect()), key=repr)
     want = sorted((tuple(r) for r in read_fact(where.store).collect()), key=repr)
@@ -192,9 +207,8 @@ def test_positions_follow_a_multi_column_order_under_ranges(spark):
         .dropDuplicates(["Year", "BranchName"])
     want = {(r["Year"], r["BranchName"]): i + 1 for i, r in enumerate(
         df.orderBy(*report_order()).collect())}
-    for single in (10_000, 3):
-        out = assign_keys(df.repartition(5), report_order(), "position", 0,
-                          single_task_rows=single, rows_per_range=4)
+    for rows in (10_000, 4):
+        out = assign_keys(df.repartition(5), report_order(), "position", 0, rows_per_range=rows)
         assert {(r["Year"], r["BranchName"]): r["position"] for r in out.collect()} == want
 
 
