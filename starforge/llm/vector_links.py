@@ -33,6 +33,7 @@ SAMPLE_ROWS = 20_000    # vectors that the centres are fitted to
 DEGREE, CANDIDATES = 16, 48
 AUDITED, LEAST_RECALL = 64, 0.98
 _BATCH = 256
+_EDGES = 1 << 18        # edges followed, and pairs compared, at a time
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -84,7 +85,7 @@ def pruned_neighbours(rows: np.ndarray, slack: float = 1.2) -> list[np.ndarray]:
 
 
 class Graph:
-    """Unit vectors with their adjacency lists, padded to one width."""
+    """Unit vectors with their adjacency lists, one after the other."""
 
     def __init__(self, rows: np.ndarray, lists: list[np.ndarray]):
         n = len(rows)
@@ -92,10 +93,9 @@ class Graph:
         b = np.concatenate([*lists, np.empty(0, np.int64)]).astype(np.int64)
         codes = np.unique(np.concatenate([a * n + b, b * n + a]))  # both ways, once each
         a, b = codes // n, codes % n
-        degree = np.bincount(a, minlength=n)
-        self.rows, self.n = rows, n
-        self.next = np.full((n, max(1, degree.max(initial=0))), -1)
-        self.next[a, np.arange(len(a)) - np.repeat(np.cumsum(degree) - degree, degree)] = b
+        self.rows, self.n, self.next = rows, n, b
+        self.degree = np.bincount(a, minlength=n)
+        self.start = np.cumsum(self.degree) - self.degree
         self.medoid = int((rows @ rows.mean(0)).argmax())
 
     def within(self, asked: np.ndarray, cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +117,7 @@ class Graph:
             q, at = each[active], node[each, best][active]
             done[q, best[active]] = True
             q, to = self._unseen(q, at, seen)
-            cos = np.einsum("ij,ij->i", self.rows[asked[q]], self.rows[to])
+            cos = self._cosines(asked[q], to)
             hits.append((q[cos >= cosine], to[cos >= cosine]))
             # Fresh nodes take places behind the beam; the closest of both stay.
             count = np.bincount(q, minlength=len(asked))
@@ -134,22 +134,35 @@ class Graph:
         found = [(q, at)]
         while len(q):
             q, to = self._unseen(q, at, seen)
-            cos = np.einsum("ij,ij->i", self.rows[asked[q]], self.rows[to])
+            cos = self._cosines(asked[q], to)
             q, at = q[cos >= cosine], to[cos >= cosine]
             found.append((q, at))
         q, at = (np.concatenate(x) for x in zip(*found))
         return np.divmod(np.unique(q * self.n + at), self.n)
 
+    def _cosines(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        found = np.empty(len(a))
+        for i in range(0, len(a), _EDGES):
+            part = slice(i, i + _EDGES)
+            np.einsum("ij,ij->i", self.rows[a[part]], self.rows[b[part]], out=found[part])
+        return found
+
     def _unseen(self, q: np.ndarray, at: np.ndarray, seen: np.ndarray
                 ) -> tuple[np.ndarray, np.ndarray]:
-        to = self.next[at]
-        q, to = np.repeat(q, to.shape[1]), to.ravel()
-        fresh = to >= 0
-        fresh[fresh] = ~seen[q[fresh], to[fresh]]
-        codes = np.unique(q[fresh] * self.n + to[fresh])
-        q, to = np.divmod(codes, self.n)
-        seen[q, to] = True
-        return q, to
+        """The neighbours of nodes ``at`` that queries ``q`` have not seen; now they have."""
+        found = [np.empty(0, np.int64)]
+        ends = np.cumsum(self.degree[at])
+        cuts = np.searchsorted(ends, np.arange(_EDGES, ends[-1], _EDGES)) if len(at) else []
+        for part in np.split(np.arange(len(at)), cuts):
+            count = self.degree[at[part]]
+            edge = np.arange(count.sum()) + np.repeat(
+                self.start[at[part]] - (np.cumsum(count) - count), count)
+            asked, to = np.repeat(q[part], count), self.next[edge]
+            fresh = ~seen[asked, to]
+            codes = np.unique(asked[fresh] * self.n + to[fresh])
+            seen.ravel()[codes] = True
+            found.append(codes)
+        return np.divmod(np.sort(np.concatenate(found)), self.n)
 
 
 def graph_links(graph: Graph, cosine: float) -> tuple[np.ndarray, np.ndarray]:
