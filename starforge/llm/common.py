@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import run_folder
+from starforge.session import written
+
+__all__ = ["WORD", "unused", "word_count", "written"]
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the run's shared folder and read it back.
-
-    The copy survives lost executors, is computed once, and lets Spark plan
-    later joins from its true size.
-    """
-    folder = run_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def unused(df: DataFrame, *names: str) -> list[str]:
     """``names``, each prefixed with underscores until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

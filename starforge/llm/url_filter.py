@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.common import unused, written
+from starforge.session import shuffle_partitions
 
 # Characters per string: the judged one and its context.
 ORDER = 4
@@ -121,7 +122,9 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "ur
     urls = written(
         ruled.where(F.length(url) > 0).select(F.col(url).alias("url"), decided.alias("decided"))
         .distinct(), "url-texts")
-    strings = urls.select("url", "decided", F.explode(_strings(F.col("url"))).alias("gram"))
+    # URLs are few bytes but much work, so they are dealt by number and not by size.
+    dealt = urls.repartition(shuffle_partitions(pages.sparkSession), "url")
+    strings = dealt.select("url", "decided", F.explode(_strings(F.col("url"))).alias("gram"))
     counts = written(
         strings.groupBy("gram")
         .agg(F.count_if(F.col("decided") == "allow").alias("allowed"),
