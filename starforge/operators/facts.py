@@ -139,3 +139,26 @@ def with_date_range(fact: DataFrame, star: StarSpec = SALES_STAR,
     out = fact.select(*star.fact_columns).withColumn(
         DATE_RANGE, date_range(star.keys[-1], width))
     return out.hint("rebalance", DATE_RANGE)
+
+
+def drift(staged: DataFrame, fact: DataFrame, star: StarSpec = SALES_STAR) -> DataFrame:
+    """Grains of ``staged`` that ``fact`` (with business IDs) lacks or sums differently.
+
+    Both sides are summed in one aggregate, which combines before its shuffle, so
+    a hot branch costs no more than others.
+    """
+    revenue, units = star.measures
+    nothing = F.lit(None).cast("bigint")
+    rows = staged.select(*star.business_keys, F.col(revenue).alias("staged_revenue"),
+                         nothing.alias("fact_revenue"), F.col(units).alias("staged_units"),
+                         nothing.alias("fact_units"), F.lit(0).alias("fact_rows"))
+    held = fact.select(*star.business_keys, nothing, F.col(revenue), nothing, F.col(units), F.lit(1))
+    sums = ["staged_revenue", "fact_revenue", "staged_units", "fact_units", "fact_rows"]
+    return (rows.union(held).groupBy(*star.business_keys)
+            .agg(*[F.sum(c).alias(c) for c in sums],
+                 F.count_if(F.col("fact_rows") == 0).alias("staged_rows"))
+            .where((F.col("staged_rows") > 0)
+                   & ((F.col("fact_rows") == 0)
+                      | ~F.col("staged_revenue").eqNullSafe(F.col("fact_revenue"))
+                      | ~F.col("staged_units").eqNullSafe(F.col("fact_units"))))
+            .drop("staged_rows"))

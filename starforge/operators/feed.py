@@ -4,10 +4,14 @@ Input is one row per physical line: ``source_file, line_no, landed_at, line``
 (see :mod:`starforge.sources.landing`).  Everything runs as column
 expressions: the line loses one final ``\\r``, is split into CSV fields by a
 JVM regular expression, and is mapped to the staging names through its
-file's header.  Line 1 of each file is the header; it must name the twelve
-staging columns in some order.  The header of each file is attached by a
-join on the file name, which Spark broadcasts when the file list is small
-and shuffles (with skew splitting) when it is not.
+file's header.  Line 1 of each file is the header; it must name exactly the
+source columns of one of the known layouts, in some order.  Headers are written
+first and joined by file name, so Spark knows that they are few and moves no
+line to meet them.
+
+A layout is data: a list of (source name, staging name, type), the type being
+string, bigint or int.  The default layout has the twelve staging columns under
+their own names.
 
 Every line ends in exactly one class:
 
@@ -15,7 +19,7 @@ Every line ends in exactly one class:
 * ``header`` -- line 1 of a file with a valid header.
 * ``bad_header`` -- any other line of a file whose header is invalid.
 * ``repeated_header`` -- a later line equal to the header.
-* ``field_count`` -- a line with other than twelve fields.
+* ``field_count`` -- a line with more or fewer fields than its header.
 * ``row`` -- a staged row; it is also quarantined as ``bad_number`` when a
   non-empty number does not convert.
 """
@@ -26,9 +30,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import csv_fields, strict_integer
-from starforge.schemas import NUMERIC_COLUMNS, STAGING_COLUMNS, STAGING_NAMES
+from starforge.schemas import STAGING_COLUMNS
+from starforge.session import written
+
+Layout = list[tuple[str, str, str]]
+STAGING_LAYOUT: Layout = [(name, name, kind) for name, kind in STAGING_COLUMNS]
 
-FIELD_COUNT = len(STAGING_NAMES)
+
+def staged_columns(layouts: list[Layout] | None = None) -> dict[str, str]:
+    """Staging names and types: the twelve staging columns, then others that layouts name."""
+    columns: dict[str, str] = {}
+    for _, name, kind in (entry for layout in layouts or [] for entry in layout):
+        if kind not in ("string", "bigint", "int"):
+            raise ValueError(f"{name} has type {kind}; it can be string, bigint or int")
+        if columns.setdefault(name, kind) != kind:
+            raise ValueError(f"layouts give {name} the types {columns[name]} and {kind}")
+    return {n: columns.get(n, k) for n, k in STAGING_COLUMNS} | columns
 
 
 def strip_cr(line: Column | str) -> Column:
@@ -37,23 +54,25 @@ def strip_cr(line: Column | str) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header text, header fields and validity."""
-    names = F.array_sort(F.array(*[F.lit(n) for n in STAGING_NAMES]))
+def file_headers(lines: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
+    """One row per file: its header text and fields, and the first layout that they fit.
+
+    ``layout`` is the layout's position in ``layouts``, NULL if none fits.
+    """
     first = lines.where(F.col("line_no") == 1).select(
         "source_file", strip_cr("line").alias("header_text"))
-    fields = csv_fields("header_text")
-    first = first.withColumn("header_fields", fields)
-    valid = (F.size("header_fields") == FIELD_COUNT) & \
-        (F.array_sort(F.coalesce(F.col("header_fields"), F.array())) == names)
-    return first.withColumn("header_ok", F.coalesce(valid, F.lit(False)))
+    first = first.withColumn("header_fields", csv_fields("header_text"))
+    found = F.array_sort(F.coalesce("header_fields", F.array().cast("array<string>")))
+    layout = F.coalesce(*[
+        F.when(found == F.array_sort(F.array(*[F.lit(source) for source, _, _ in entries])), i)
+        for i, entries in enumerate(layouts or [STAGING_LAYOUT])])
+    return first.withColumn("layout", layout).withColumn("header_ok", layout.isNotNull())
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
     """Attach text, fields, header and line class to every landed line."""
-    headers = file_headers(lines)
-    text = strip_cr("line")
-    out = (lines.withColumn("text", text)
+    headers = written(file_headers(lines, layouts), "feed-headers")
+    out = (lines.withColumn("text", strip_cr("line"))
                 .join(headers, "source_file", "left")
                 .withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
                 .withColumn("fields", csv_fields("text")))
@@ -61,7 +80,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
              .when(~F.col("header_ok"), "bad_header")
              .when(F.col("line_no") == 1, "header")
              .when(F.col("text") == F.col("header_text"), "repeated_header")
-             .when(F.size("fields") != FIELD_COUNT, "field_count")
+             .when(F.size("fields") != F.size("header_fields"), "field_count")
              .otherwise("row"))
     return out.withColumn("kind", kind)
 
@@ -75,27 +94,31 @@ def field_by_name(name: str, fields: str = "fields", header: str = "header_field
     return F.try_element_at(F.col(fields), pos)
 
 
-def mapped_strings(classified: DataFrame) -> DataFrame:
-    """The staged lines as twelve string columns, mapped by header name."""
-    rows = classified.where(F.col("kind") == "row")
-    cols = [field_by_name(n).alias(n) for n in STAGING_NAMES]
-    return rows.select("source_file", "line_no", "landed_at", *cols)
+def staged_field(name: str, layouts: list[Layout] | None = None) -> Column:
+    """A classified line's field for staging column ``name``; NULL if its layout has none."""
+    fields = [F.when(F.col("layout") == i, field_by_name(source))
+              for i, entries in enumerate(layouts or [STAGING_LAYOUT])
+              for source, staging, _ in entries if staging == name]
+    return F.coalesce(*fields) if fields else F.lit(None).cast("string")
+
+
+def mapped_strings(classified: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
+    """The staged lines with every staging column as a string, mapped by header name."""
+    return classified.where(F.col("kind") == "row").select(
+        "source_file", "line_no", "landed_at",
+        *[staged_field(n, layouts).alias(n) for n in staged_columns(layouts)])
 
 
-def failure_count(df: DataFrame) -> Column:
-    """Number of non-NULL numeric fields of a string row that do not convert."""
-    typed = dict(STAGING_COLUMNS)
-    flags = [F.when(F.col(n).isNotNull() & strict_integer(n, typed[n]).isNull(), 1).otherwise(0)
-             for n in NUMERIC_COLUMNS]
-    total = flags[0]
-    for f in flags[1:]:
-        total = total + f
-    return total.cast("int")
+def conversion_failures(columns: dict[str, str]) -> list[Column]:
+    """For each numeric column of a string row, whether its value does not convert."""
+    return [F.col(n).isNotNull() & strict_integer(n, kind).isNull()
+            for n, kind in columns.items() if kind != "string"]
 
 
 def apply_mapping(df: DataFrame, on_error: str = "fail", keep: list[str] | None = None,
-                  failures_as: str | None = None) -> DataFrame:
-    """Convert the twelve string columns to staging types, never truncating.
+                  failures_as: str | None = None, layouts: list[Layout] | None = None
+                  ) -> DataFrame:
+    """Convert the string columns of staged lines to staging types, never truncating.
 
     ``on_error='null'`` turns a value that does not convert into NULL;
     ``'fail'`` stops the job on the first such value.  ``failures_as`` names
@@ -103,10 +126,9 @@ def apply_mapping(df: DataFrame, on_error: str = "fail", keep: list[str] | None
     """
     if on_error not in ("fail", "null"):
         raise ValueError("on_error must be 'fail' or 'null'")
-    typed = dict(STAGING_COLUMNS)
+    columns = staged_columns(layouts)
     cols = []
-    for n in STAGING_NAMES:
-        t = typed[n]
+    for n, t in columns.items():
         if t == "string":
             cols.append(F.col(n))
             continue
@@ -116,32 +138,30 @@ def apply_mapping(df: DataFrame, on_error: str = "fail", keep: list[str] | None
             message = F.concat(F.lit(f"{n} does not convert to {t}: "), F.col(n))
             value = F.when(bad, F.raise_error(message).cast(t)).otherwise(value)
         cols.append(value.alias(n))
-    extra = [failure_count(df).alias(failures_as)] if failures_as else []
+    failures = sum((f.cast("int") for f in conversion_failures(columns)), F.lit(0))
+    extra = [failures.alias(failures_as)] if failures_as else []
     return df.select(*(keep or []), *cols, *extra)
 
 
-def staged_rows(lines: DataFrame, on_error: str = "fail", keep_source: bool = False
-                ) -> DataFrame:
+def staged_rows(lines: DataFrame, on_error: str = "fail", keep_source: bool = False,
+                layouts: list[Layout] | None = None) -> DataFrame:
     """Typed staging rows of every landed line that gives one."""
-    strings = mapped_strings(classify_lines(lines))
-    keep = ["source_file"] if keep_source else []
-    return apply_mapping(strings, on_error, keep=keep)
+    strings = mapped_strings(classify_lines(lines, layouts), layouts)
+    return apply_mapping(strings, on_error, keep=["source_file"] if keep_source else [],
+                         layouts=layouts)
 
 
-def quarantine(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+def quarantine(lines: DataFrame, classified: DataFrame | None = None,
+               layouts: list[Layout] | None = None) -> DataFrame:
     """Landed lines that cannot be staged cleanly, with the first reason that applies."""
-    c = classified if classified is not None else classify_lines(lines)
-    structural = c.where(F.col("kind").isin("bad_header", "repeated_header", "field_count"))
-    structural = structural.select("source_file", "line_no", F.col("kind").alias("reason"),
-                                   "line")
-    rows = c.where(F.col("kind") == "row")
-    mapped = rows.select("source_file", "line_no", "line",
-                         *[field_by_name(n).alias(n) for n in NUMERIC_COLUMNS])
-    typed = dict(STAGING_COLUMNS)
-    bad = None
-    for n in NUMERIC_COLUMNS:
-        flag = F.col(n).isNotNull() & strict_integer(n, typed[n]).isNull()
-        bad = flag if bad is None else (bad | flag)
-    numbers = mapped.where(bad).select("source_file", "line_no",
-                                       F.lit("bad_number").alias("reason"), "line")
-    return structural.unionByName(numbers)
+    c = classified if classified is not None else classify_lines(lines, layouts)
+    columns = {n: k for n, k in staged_columns(layouts).items() if k != "string"}
+    mapped = c.select("source_file", "line_no", "kind", "line",
+                      *[staged_field(n, layouts).alias(n) for n in columns])
+    bad_number = F.array_contains(
+        F.array(F.lit(False), *conversion_failures(columns)), True)
+    reason = (F.when(F.col("kind").isin("bad_header", "repeated_header", "field_count"),
+                     F.col("kind"))
+               .when((F.col("kind") == "row") & bad_number, "bad_number"))
+    return (mapped.select("source_file", "line_no", reason.alias("reason"), "line")
+            .where("reason is not null"))

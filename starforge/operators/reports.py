@@ -9,6 +9,7 @@ from starforge.functions import ratio
 from starforge.operators.keys import assign_keys
 from starforge.operators.transform import SILVER_NAMES
 from starforge.schemas import DimensionSpec
+from starforge.session import written
 
 
 def units_by_year_branch(silver: DataFrame) -> DataFrame:
@@ -116,3 +117,55 @@ def top_by_year(rows: DataFrame, key: str = "Model_ID", n: int = 5) -> DataFrame
                                            F.col(key).asc_nulls_first())
     ranked = per.withColumn("rank", F.row_number().over(w).cast("bigint"))
     return ranked.where(F.col("rank") <= n).select("Year", "rank", key, "Revenue")
+
+
+def sales_cube(silver: DataFrame, levels: tuple[str, ...] = ("Year", "Model_category", "Branch_ID",
+                                                             "Dealer_ID")) -> DataFrame:
+    """Rows, revenue, units and revenue per unit for every subset of ``levels``.
+
+    ``grouped_by`` names the subset; columns outside it are NULL.  Rows are summed
+    at the finest level first, so only those sums are repeated for each subset.
+    """
+    finest = silver.groupBy(*levels).agg(
+        F.count(F.lit(1)).alias("sale_rows"), F.sum("Revenue").alias("Revenue"),
+        F.sum("Units_Sold").alias("Units_Sold"))
+    name = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels])
+    sums = finest.cube(*levels).agg(
+        name.alias("grouped_by"),
+        *[F.sum(c).alias(c) for c in ("sale_rows", "Revenue", "Units_Sold")])
+    # The grand total of no rows is no row.
+    return sums.where("sale_rows is not null").select(
+        "grouped_by", *levels, "sale_rows", "Revenue", "Units_Sold",
+        ratio("Revenue", "Units_Sold").alias("RevPerUnit"))
+
+
+def year_over_year(rows: DataFrame, members: dict[str, str]) -> DataFrame:
+    """Monthly revenue and units of each member beside those of the same month a year earlier.
+
+    ``members`` maps a dimension's name to its ID column.  A member is listed for
+    a month in which it has rows or had some a year earlier, up to the latest
+    month of ``rows``.
+    """
+    rows = rows.where("Year is not null and Month is not null")
+    latest = rows.agg(F.max(F.struct("Year", "Month")).alias("m")).select("m.*").first()
+    ids = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("member_id"))
+                    for d, c in members.items()])
+    month = ["dimension", "member_id", "Year", "Month"]
+    sums = (rows.select("Year", "Month", "Revenue", "Units_Sold", F.inline(ids))
+            .where("member_id is not null")
+            .groupBy(*month).agg(F.sum("Revenue").alias("Revenue"),
+                                 F.sum("Units_Sold").alias("Units_Sold")))
+    sums = written(sums, "monthly-sums")
+    year, last = latest["Year"] or 0, latest["Month"] or 0
+    # Only months that a year later are not past the latest one have a successor.
+    before = sums.where((F.col("Year") < year - 1)
+                        | ((F.col("Year") == year - 1) & (F.col("Month") <= last)))
+    nothing = F.lit(None).cast("bigint")
+    both = sums.select(*month, "Revenue", "Units_Sold", nothing.alias("prior_revenue"),
+                       nothing.alias("prior_units")).union(before.select(
+        "dimension", "member_id", (F.col("Year") + 1).alias("Year"), "Month", nothing, nothing,
+        "Revenue", "Units_Sold"))
+    measures = ["Revenue", "prior_revenue", "Units_Sold", "prior_units"]
+    return (both.groupBy(*month).agg(*[F.max(m).alias(m) for m in measures])
+            .withColumn("revenue_change",
+                        ratio(F.col("Revenue") - F.col("prior_revenue"), "prior_revenue")))

@@ -8,11 +8,13 @@ both have the same shape, so every job works on either.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.feed import (
-    apply_mapping, classify_lines, mapped_strings, quarantine, staged_rows)
+    STAGING_LAYOUT, Layout, apply_mapping, classify_lines, mapped_strings, quarantine,
+    staged_columns, staged_rows)
 from starforge.operators.feed_audit import file_audit, late_lines, redelivered_files as _redelivered
 from starforge.operators.feed_audit import schema_check as _schema_check
 from starforge.plans.common import table
@@ -45,26 +47,27 @@ def map_and_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_feed(lines: DataFrame, staging_path: str, quarantine_path: str,
-               on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
+               on_error: str = "fail", layouts: list[Layout] | None = None,
+               load_id: str | None = None, keep_source: bool = False
+               ) -> tuple[DataFrame, DataFrame]:
     """Append the typed rows of landed lines to staging and set bad lines aside.
 
-    Staging is append-only with no key check: each call adds files next to
-    the existing ones.  Lines that give no row, or give one with a number
-    that does not convert, are appended to the quarantine folder with their
-    reason.  Returns both tables as read back.
+    Each load has its own folder in both tables, named by ``load_id`` (a new one
+    by default).  Loads add up, with no key check; a load that stopped half-way
+    and runs again under its own ``load_id`` replaces what it had written.  Lines
+    that give no row, or give one with a number that does not convert, go to the
+    quarantine with their reason.  Returns both tables as read back.
     """
     spark = lines.sparkSession
-    # Both writes read the parsed lines; keep them (spilling to disk as
-    # needed) so each line is split and classified once.  A lost block is
-    # recomputed from the landed lines.
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = apply_mapping(mapped_strings(classified).select(*STAGING_NAMES), on_error)
-        rows.write.mode("append").parquet(staging_path)
-        quarantine(lines, classified).write.mode("append").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(staging_path), spark.read.parquet(quarantine_path)
+    load = f"load_id={load_id or uuid.uuid4().hex}"
+    classified = classify_lines(lines, layouts)
+    source = ["source_file"] if keep_source else []
+    rows = apply_mapping(mapped_strings(classified, layouts), on_error, source, layouts=layouts)
+    aside = quarantine(lines, classified, layouts)
+    rows.write.mode("overwrite").parquet(f"{staging_path}/{load}")
+    aside.write.mode("overwrite").parquet(f"{quarantine_path}/{load}")
+    return (spark.read.parquet(staging_path).select(*source, *staged_columns(layouts)),
+            spark.read.parquet(quarantine_path).select(*aside.columns))
 
 
 def source_prep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +111,16 @@ def staged_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_rows(landing(spark, tables_dir), on_error="null", keep_source=True)
 
 
+# The staging columns under their own names, and with units spelled as one word.
+FEED_LAYOUTS = [STAGING_LAYOUT,
+                [("UnitsSold" if source == "Units_Sold" else source, name, kind)
+                 for source, name, kind in STAGING_LAYOUT]]
+
+
+def multi_layout_staging(spark: SparkSession, tables_dir: str,
+                         layouts: list[Layout] | None = None) -> DataFrame:
+    """Stage feed files of several layouts, each through its own column mapping."""
+    root = run_folder(spark, "layouts")
+    staged, _ = stage_feed(landing(spark, tables_dir), f"{root}/source_cars", f"{root}/quarantine",
+                           on_error="null", layouts=layouts or FEED_LAYOUTS, keep_source=True)
+    return staged

@@ -19,7 +19,8 @@ from starforge.operators.quality import (
     date_conflicts, duplicate_rows, null_counts, profile, shared_names)
 from starforge.operators.reports import (
     name_history, report_positions, sales_by_month_category as _sales_by_month_category,
-    silver_preview, top_by_year, units_by_year_branch as _units)
+    sales_cube as _sales_cube, silver_preview, top_by_year, units_by_year_branch as _units,
+    year_over_year as _year_over_year)
 from starforge.operators.transform import SILVER_NAMES, enrich, standardize
 from starforge.plans.common import BATCH_SQL, RATIO_SQL, seeded_store, staging, stored_mark
 from starforge.schemas import STAGING_NAMES, STRING_COLUMNS
@@ -370,3 +371,46 @@ SELECT "Year", rank, Model_ID, Revenue FROM (
         FROM source_cars GROUP BY "Year", Model_ID))
 WHERE rank <= {TOP_MODELS}
 """
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the summary table of sales by year, category, branch and dealer; read it back."""
+    store = TableStore(spark, f"{run_folder(spark, 'summary')}/gold")
+    store.write("sales_cube", _sales_cube(enrich(staging(spark, tables_dir))))
+    return store.read("sales_cube")
+
+
+_CUBE = ["Year", "Model_category", "Branch_ID", "Dealer_ID"]
+SALES_CUBE_SQL = f"""
+SELECT concat_ws(',', {', '.join(f"CASE WHEN GROUPING({c}) = 0 THEN '{c}' END" for c in _CUBE)})
+         AS grouped_by, {', '.join(_CUBE)}, count(*) AS sale_rows,
+       CAST(sum(Revenue) AS BIGINT) AS Revenue, CAST(sum(Units_Sold) AS BIGINT) AS Units_Sold,
+       {RATIO_SQL.format(r='sum(Revenue)', u='sum(Units_Sold)')} AS RevPerUnit
+FROM (SELECT *, split_part(Model_ID, '-', 1) AS Model_category FROM source_cars)
+GROUP BY CUBE ({', '.join(_CUBE)})
+"""
+
+_MEMBERS = {"branch": "Branch_ID", "dealer": "Dealer_ID", "model": "Model_ID"}
+
+
+def year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of every branch, dealer and model against a year earlier."""
+    return _year_over_year(staging(spark, tables_dir), _MEMBERS)
+
+
+_MONTHS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, {column} AS member_id, Year, Month, "
+    f"CAST(sum(Revenue) AS BIGINT) AS Revenue, CAST(sum(Units_Sold) AS BIGINT) AS Units_Sold "
+    f"FROM dated WHERE {column} IS NOT NULL GROUP BY ALL" for name, column in _MEMBERS.items())
+YEAR_OVER_YEAR_SQL = f"""
+WITH dated AS (SELECT * FROM source_cars WHERE Year IS NOT NULL AND Month IS NOT NULL),
+months AS ({_MONTHS_SQL}),
+later AS (SELECT dimension, member_id, Year + 1 AS Year, Month, Revenue AS prior_revenue,
+                 Units_Sold AS prior_units FROM months)
+SELECT dimension, member_id, Year, Month, Revenue, prior_revenue, Units_Sold, prior_units,
+       CASE WHEN prior_revenue <> 0 THEN
+         CAST(Revenue - prior_revenue AS DOUBLE) / CAST(prior_revenue AS DOUBLE) END
+         AS revenue_change
+FROM months FULL JOIN later USING (dimension, member_id, Year, Month)
+WHERE (Year, Month) <= (SELECT (Year, Month) FROM dated ORDER BY Year DESC, Month DESC LIMIT 1)
+"""

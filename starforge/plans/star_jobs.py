@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from starforge.operators.dimensions import (
     assign_keys, existing_members as _existing, key_base, latest_members, lookup_keys,
     merge_dimension, merge_source, new_members as _new, upsert)
-from starforge.operators.facts import batch_grains, fact_with_ids, star_join
+from starforge.operators.facts import batch_grains, drift, fact_with_ids, star_join
 from starforge.operators.incremental import between_marks
 from starforge.operators.quality import grain_duplicates, orphan_keys
 from starforge.operators.reports import performance
 from starforge.plans import star_sql
 from starforge.plans.common import BATCH_SQL, RATIO_SQL, seeded_store, staging, stored_mark, table
 from starforge.plans.star_load import (
-    StarLocations, catch_up, initial_load as _initial_load, load_batch, merge_fact, read_fact,
-    refreshed_fact)
+    StarLocations, catch_up, initial_load as _initial_load, load_batch, merge_fact,
+    publish_stored, read_fact, refreshed_fact)
 from starforge.schemas import SALES_STAR, DimensionSpec
 from starforge.session import run_folder, written
 from starforge.sources.tables import (
@@ -424,3 +424,38 @@ def scd1_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SCD1_MERGE_SQL = star_sql.merged_sql(_DEALER)
+
+
+def fact_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After an incremental load, the grains on which staging and the fact disagree."""
+    return drift(staging(spark, tables_dir), incremental_refresh(spark, tables_dir))
+
+
+_IDS = ", ".join(STAR.business_keys)
+_SAME_IDS = " AND ".join(f"s.{k} IS NOT DISTINCT FROM f.{k}" for k in STAR.business_keys)
+FACT_DRIFT_SQL = f"""
+WITH s AS (SELECT {_IDS}, CAST(sum(Revenue) AS BIGINT) AS staged_revenue,
+                  CAST(sum(Units_Sold) AS BIGINT) AS staged_units FROM source_cars GROUP BY ALL),
+f AS (SELECT {_IDS}, CAST(sum(Revenue) AS BIGINT) AS fact_revenue,
+             CAST(sum(Units_Sold) AS BIGINT) AS fact_units, count(*) AS fact_rows
+      FROM ({INCREMENTAL_REFRESH_SQL}) GROUP BY ALL)
+SELECT {', '.join(f's.{k}' for k in STAR.business_keys)}, staged_revenue, fact_revenue,
+       staged_units, fact_units, coalesce(fact_rows, 0) AS fact_rows
+FROM s LEFT JOIN f ON {_SAME_IDS}
+WHERE fact_rows IS NULL OR staged_revenue IS DISTINCT FROM fact_revenue
+      OR staged_units IS DISTINCT FROM fact_units
+"""
+
+
+def refreshed_business_view(spark: SparkSession, tables_dir: str, schema: str = "gold"
+                            ) -> DataFrame:
+    """Load new rows into a registered star; read the fact with IDs and names by table name."""
+    where = StarLocations.under(spark, run_folder(spark, "registered"), seed=tables_dir,
+                                catalog_schema=schema)
+    publish_stored(spark, where)
+    load_batch(spark, staging(spark, tables_dir), where)
+    dims = {s.name: spark.table(f"{schema}.dim_{s.name}") for s in STAR.dimensions}
+    return fact_with_ids(spark.table(f"{schema}.factsales"), dims, attributes=True)
+
+
+REFRESHED_BUSINESS_VIEW_SQL = star_sql.REFRESHED_BUSINESS_VIEW_SQL

@@ -102,11 +102,12 @@ def merged_fact_body(fact: str = "gold_factsales", grains: str = "grains") -> st
             f"UNION ALL SELECT Revenue, Units_Sold, {rpu} AS RevPerUnit, {keys} FROM {grains}")
 
 
-def with_ids_body(fact: str = "merged") -> str:
+def with_ids_body(fact: str = "merged", attributes: bool = False) -> str:
     joins = " ".join(
         f"LEFT JOIN dim_{s.name} ON dim_{s.name}.{s.surrogate_key} = f.{s.surrogate_key}"
         for s in SALES_STAR.dimensions)
-    ids = ", ".join(f"dim_{s.name}.{s.business_key}" for s in SALES_STAR.dimensions)
+    ids = ", ".join(f"dim_{s.name}.{c}" for s in SALES_STAR.dimensions
+                    for c in [s.business_key, *(s.attributes if attributes else ())])
     return f"SELECT {ids}, f.Revenue, f.Units_Sold, f.RevPerUnit FROM {fact} f {joins}"
 
 
@@ -121,6 +122,10 @@ INCREMENTAL_REFRESH_SQL = (
 
 CATCH_UP_REFRESH_SQL = INCREMENTAL_REFRESH_SQL
 
+REFRESHED_BUSINESS_VIEW_SQL = (
+    f"WITH batch AS ({BATCH_SQL}),\n{dims_cte()},\ngrains AS ({grains_body()}),\n"
+    f"merged AS ({merged_fact_body()})\n{with_ids_body(attributes=True)}")
+
 _ALL_ROWS = "SELECT * FROM source_cars WHERE Date_ID > 'DT00000'"
 
 INITIAL_LOAD_SQL = (
