@@ -19,7 +19,7 @@ from starforge.operators.feed_audit import file_audit, late_lines, redelivered_f
 from starforge.operators.feed_audit import schema_check as _schema_check
 from starforge.plans.common import table
 from starforge.schemas import STAGING_NAMES
-from starforge.session import run_folder
+from starforge.session import run_folder, written
 from starforge.sources.landing import read_landed_files
 
 LANDING = "landing_lines"
@@ -60,7 +60,8 @@ def stage_feed(lines: DataFrame, staging_path: str, quarantine_path: str,
     """
     spark = lines.sparkSession
     load = f"load_id={load_id or uuid.uuid4().hex}"
-    classified = classify_lines(lines, layouts)
+    # Both results come from lines that are split and classified once.
+    classified = written(classify_lines(lines, layouts).drop("text", "header_text"), "feed-lines")
     source = ["source_file"] if keep_source else []
     rows = apply_mapping(mapped_strings(classified, layouts), on_error, source, layouts=layouts)
     aside = quarantine(lines, classified, layouts)
