@@ -46,9 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    tokens = tokenizer(spark)
-    return (docs.select("doc_id", "lang", "source", tokens.encode("text").alias("ids"))
-            .withColumn("decoded", tokens.decode("ids")))
+    coded = docs.select("doc_id", "lang", "source", tokenizer(spark).round_trip("text").alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.ids", "coded.decoded")
 
 
 STAGES = [

@@ -139,6 +139,19 @@ class _Cache(dict):
         return packed
 
 
+def _ids(bpe: WordBpe, texts: pa.Array) -> pa.ListArray:
+    packed = [bpe.encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _texts(bpe: WordBpe, ids: pa.ListArray) -> pa.Array:
+    tokens = pa.array(bpe.tokens).take(ids.values)
+    joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), " ")
+    return joined if ids.null_count == 0 else pc.if_else(ids.is_valid(), joined, None)
+
+
 class Tokenizer:
     """Column functions of one tokenizer file."""
 
@@ -155,11 +168,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def of(texts: pa.Array) -> pa.Array:
-            encode = shared.value.encode
-            packed = [encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                            pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            return _ids(shared.value, texts)
 
         return of(F.col(text) if isinstance(text, str) else text)
 
@@ -169,8 +178,21 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def of(rows: pa.Array) -> pa.Array:
-            tokens = pa.array(shared.value.tokens).take(rows.values)
-            joined = pc.binary_join(pa.ListArray.from_arrays(rows.offsets, tokens), " ")
-            return joined if rows.null_count == 0 else pc.if_else(rows.is_valid(), joined, None)
+            return _texts(shared.value, rows)
 
         return of(F.col(ids) if isinstance(ids, str) else ids)
+
+    def round_trip(self, text: str | Column) -> Column:
+        """A struct of ``ids``, as by :meth:`encode`, and ``decoded``, as by :meth:`decode`.
+
+        Spark merges ``decode(encode(text))`` with a use of the ids into one
+        step that encodes each text twice; this encodes it once.
+        """
+        shared = self._shared
+
+        @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+        def of(texts: pa.Array) -> pa.Array:
+            ids = _ids(shared.value, texts)
+            return pa.StructArray.from_arrays([ids, _texts(shared.value, ids)], ["ids", "decoded"])
+
+        return of(F.col(text) if isinstance(text, str) else text)

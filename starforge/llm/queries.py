@@ -35,12 +35,13 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    tokens = tokenizer(spark)
-    coded = _table(spark, sf_dir, "documents").select("doc_id", tokens.encode("text").alias("ids"))
+    coded = _table(spark, sf_dir, "documents").select(
+        "doc_id", tokenizer(spark).round_trip("text").alias("coded"))
     return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokens.decode("ids"), 256).alias("decoded_sha256"))
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256)
+        .alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

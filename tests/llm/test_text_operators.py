@@ -93,11 +93,12 @@ def test_bpe_equals_the_tokenizers_library(spark):
     tokens = bpe.Tokenizer(spark, path)
     rows = (spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
             .withColumn("ids", tokens.encode("text")).withColumn("back", tokens.decode("ids"))
-            .collect())
+            .withColumn("both", tokens.round_trip("text")).collect())
     for r in rows:
         ids = library.encode(r["text"] or "", add_special_tokens=False).ids
         assert r["ids"] == ids
         assert r["back"] == library.decode(ids, skip_special_tokens=False)
+        assert tuple(r["both"]) == (r["ids"], r["back"])
 
 
 # --- repeated lines
