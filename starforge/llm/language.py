@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import shuffle_partitions
+
 FEATURES = 1 << 16
 UNDETERMINED = "und"
 _SLICE = 1 << 20  # characters hashed at a time
@@ -155,8 +157,13 @@ def train(labelled: DataFrame, texts_per_language: int = 300, text: str = "text"
         F.col(text).alias("text"), F.col(language).alias("language"))
     frequencies, n = document_frequencies(usable, "text")
     order = F.xxhash64("text")
+    # Shares of a language are cut down first, so that no task sees texts of all input splits.
+    share = F.pmod(order, F.lit(shuffle_partitions(labelled.sparkSession)))
+    in_share = Window.partitionBy("language", share).orderBy(order, "text")
     first = Window.partitionBy("language").orderBy(order, "text")
-    sample = (usable.withColumn("place", F.row_number().over(first))
+    sample = (usable.withColumn("place", F.row_number().over(in_share))
+              .where(F.col("place") <= texts_per_language)
+              .withColumn("place", F.row_number().over(first))
               .where(F.col("place") <= texts_per_language).orderBy(order, "language")
               .select("text", "language").toPandas())
     return fit(list(sample["text"]), list(sample["language"]),
