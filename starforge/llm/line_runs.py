@@ -101,9 +101,11 @@ def later_copies(lines: DataFrame) -> DataFrame:
                               F.col("rank").alias("last")), [*_DOC, "last_at", "depth"])
         .select(*_DOC, "at", *whole), "line-runs")
     place = F.struct(*_DOC, "at")
-    origins = (found.groupBy(*whole).agg(F.min(place).alias("origin"), F.count("at").alias("n"))
-               .where("n > 1"))
-    return (found.join(origins, whole).where(place > F.col("origin"))
+    # Written first, so that the join can split the many copies of a common line.
+    origins = written(found.groupBy(*whole).agg(F.min(place).alias("origin"),
+                                                F.count("at").alias("n")).where("n > 1"),
+                      "line-origins")
+    return (found.join(origins.hint("merge"), whole).where(place > F.col("origin"))
             .select(*_DOC, "at", "length"))
 
 
@@ -126,12 +128,13 @@ def _without(texts: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.array(found, pa.struct([("text", pa.string()), ("removed", pa.int32())]))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id",
+def remove_repeated_lines(docs: DataFrame, min_words: int = 3, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """Return ``docs`` with repeated lines cut from ``text``, and ``lines_removed`` appended.
 
     A run of lines with ``min_words`` words or more that equals an earlier run
     (smaller doc_id, or further up) is cut; the first copy of every line stays.
+    The default spares only lone headings, brackets and the like of one or two words.
     Lines are equal if their words are; blank lines are neither compared nor cut.
 
     NULL and empty texts stay as they are, as do documents whose doc_id is NULL.

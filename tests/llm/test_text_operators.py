@@ -140,6 +140,14 @@ def test_repeated_lines_on_odd_rows(spark):
     assert line_runs.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_single_repeated_lines_are_cut(spark):
+    notice = "All rights reserved by the authors"
+    rows = [(i, f"Notes\n{own}\n{notice}\nThe end", "s") for i, own in enumerate("abc")]
+    found = line_runs.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).orderBy("doc_id")
+    # The notice and the two words after it are one repeated run.
+    assert [r["text"] for r in found.collect()] == [rows[0][1], "Notes\nb", "Notes\nc"]
+
+
 # --- languages
 
 def test_language_of_held_out_texts(spark):
