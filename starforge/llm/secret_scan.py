@@ -27,11 +27,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _IDENTIFIER = re.compile(
-    r"""\b(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20?[:=]\x20?"""
-    r"""["']?([A-Za-z0-9_.@-]{3,})""", re.ASCII | re.IGNORECASE)
+    r"""(?<![A-Za-z0-9])(?:user(?:_?name|[_\x20]?id)?|login|account(?:_?name)?|client_?id|"""
+    r"""(?<!secret_)access_?key(?:_?id)?)["']?\x20?[:=]\x20?["']?([A-Za-z0-9_.@-]{3,})""",
+    re.ASCII | re.IGNORECASE)
 _ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://"""
                        r"""[^\s"'<>]+""")
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}=*")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}=*")
 
 
 def strong_spans(text: str) -> list[tuple[int, int, str]]:

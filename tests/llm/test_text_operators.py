@@ -196,6 +196,19 @@ def test_weak_parts_need_their_complement():
     assert secret_scan.scan(None) == secret_scan.scan("") == []
 
 
+@pytest.mark.parametrize("name, secret", [
+    ("USER=anna", "DB_KEY=Zx9Kq2Lw8Vb4Nm7Tr5Yp1Hd3"),
+    ("ACCESS_KEY_ID=ASIAMADEUP", "AWS_SECRET_ACCESS_KEY=Zx9Kq2Lw8Vb4Nm7Tr5Yp1Hd3/a+b"),
+    ("AccountName=anna", "AccountKey=Zx9Kq2Lw8Vb4Nm7Tr5Yp1Hd3=="),
+])
+def test_unquoted_settings_are_linked(name, secret):
+    # Made-up credentials, written as in environment files and connection strings.
+    value = secret.partition("=")[2]
+    for text in (f"MY_{name}\n{secret}\n", f"{secret};{name};"):
+        assert sorted(text[s:e] for s, e, _ in secret_scan.scan(text)) == sorted([name, value])
+    assert secret_scan.scan(secret) == []
+
+
 # --- personal data
 
 def plain_personal(text):
