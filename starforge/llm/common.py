@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import written
 
-__all__ = ["WORD", "unused", "word_count", "written"]
+__all__ = ["WORD", "first_texts", "unused", "word_count", "written"]
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,6 +25,22 @@ def unused(df: DataFrame, *names: str) -> list[str]:
     return found
 
 
+def first_texts(texts: DataFrame, n: int, *by: str) -> DataFrame:
+    """Of each group ``by``, the ``n`` distinct values of ``text`` that come first by hash.
+
+    Only hashes are compared across the table, so copies of a text cost little.
+    """
+    hashed = texts.select(*by, "text", F.xxhash64("text").alias("hash"))
+    first = hashed.select(*by, "hash").distinct()
+    if by:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy("hash"))
+        first = first.withColumn("place", place).where(F.col("place") <= n).drop("place")
+    else:
+        first = first.orderBy("hash").limit(n)
+    return (hashed.join(F.broadcast(first), [*by, "hash"]).groupBy(*by, "hash")
+            .agg(F.min("text").alias("text")).orderBy("hash", *by).select("text", *by))
+
+
 def word_count(text: str | Column) -> Column:
     """Number of words in ``text``; 0 for NULL."""
     column = F.col(text) if isinstance(text, str) else text

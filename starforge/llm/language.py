@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.common import first_texts
+
 FEATURES = 1 << 16
 UNDETERMINED = "und"
 _SLICE = 1 << 20  # characters hashed at a time
@@ -148,17 +150,13 @@ def train(labelled: DataFrame, texts_per_language: int = 300, text: str = "text"
 
     Rows without a label or without a letter in the text teach nothing.
     Document frequencies come from all other rows; the weights from the
-    ``texts_per_language`` texts of each language that come first by hash.
+    ``texts_per_language`` distinct texts of each language that come first by hash.
     An empty table gives a model that calls every text undetermined.
     """
     usable = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(text).alias("text"), F.col(language).alias("language"))
     frequencies, n = document_frequencies(usable, "text")
-    order = F.xxhash64("text")
-    first = Window.partitionBy("language").orderBy(order, "text")
-    sample = (usable.withColumn("place", F.row_number().over(first))
-              .where(F.col("place") <= texts_per_language).orderBy(order, "language")
-              .select("text", "language").toPandas())
+    sample = first_texts(usable, texts_per_language, "language").toPandas()
     return fit(list(sample["text"]), list(sample["language"]),
                np.log((1 + n) / (1 + frequencies)) + 1)
 

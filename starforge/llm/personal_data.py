@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.common import first_texts
 from starforge.llm.tagger import WINDOW, Tagger
 
 # Kinds in the order in which spans with one start are listed; tag n is kind n - 1.
@@ -106,13 +107,13 @@ def windows_of(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_tagger(docs: DataFrame, sample: int = 1000, text: str = "text") -> Tagger | None:
-    """Train on the formed spans of at most ``sample`` texts that hold a digit or an ``@``.
+    """Train on the formed spans of at most ``sample`` distinct texts with a digit or an ``@``.
 
     The texts are those first by hash.  Without any such span there is nothing
     to learn and no tagger.
     """
-    texts = (docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-             .orderBy(F.xxhash64("text"), "text").limit(sample).toPandas()["text"])
+    texts = first_texts(docs.select(F.col(text).alias("text"))
+                        .where(F.col("text").rlike("[0-9@]")), sample).toPandas()["text"]
     windows, tags = [], []
     for value in texts:
         own = np.zeros(len(value) + _EDGE + WINDOW, np.uint8)

@@ -168,6 +168,19 @@ def test_language_of_held_out_texts(spark):
     assert language.train(train.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_models_learn_from_distinct_texts(spark, monkeypatch):
+    rows = [(f"call {i} {x}", x) for i in range(6) for x in ("aa", "bb") for _ in range(20)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    learnt = []
+    monkeypatch.setattr(language, "fit", lambda texts, names, _: learnt.extend(zip(texts, names)))
+    language.train(docs, 4)
+    assert Counter(x for _, x in set(learnt)) == {"aa": 4, "bb": 4} and len(learnt) == 8
+    read = []
+    monkeypatch.setattr(personal_data, "formed_spans", lambda text: read.append(text) or [])
+    personal_data.train_tagger(docs, 7)
+    assert len(read) == len(set(read)) == 7
+
+
 # --- secrets
 
 def test_strong_secrets_equal_plain_patterns():
