@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (bpe, language, line_runs, personal_data, secret_scan, simhash,
-                           source_mix, top_matches, url_filter, vector_links)
+from starforge.llm import (bpe, centroids, exact_copies, importance, language, line_runs,
+                           personal_data, secret_scan, simhash, source_mix, top_matches, url_filter,
+                           vector_links)
+from starforge.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -118,3 +120,24 @@ def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
                         .alias("fingerprint"), "component_id")
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tenth of the longer documents whose words are most like those of the benchmark."""
+    return importance.resample(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def exact_document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the one that stays of all with its text."""
+    docs, root = _table(spark, sf_dir, "documents"), run_folder(spark, "exact-copies")
+    # A stream takes a plain path for a folder only; a pattern may name a single file too.
+    stream = (spark.readStream.schema(docs.schema).option("maxBytesPerTrigger", 1 << 40)
+              .parquet(f"{sf_dir}/{{documents}}.parquet"))
+    exact_copies.watch_copies(stream, root).awaitTermination()
+    return exact_copies.document_copies(docs, exact_copies.text_groups(spark, root)
+                                        ).withColumnRenamed("digest", "text_sha256")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster after five rounds of k-means with 40 centroids."""
+    return centroids.cluster_vectors(_table(spark, sf_dir, "embeddings"))
