@@ -27,6 +27,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No disk is set aside ahead of need: that takes 4 MB for every partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _KEPT = "struct<doc_id:long,file:string,row:long>"
 _GROUPS = f"digest string, kept {_KEPT}, size long, batch long"
