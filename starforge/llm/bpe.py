@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.common import in_slices
+
 _BITS = 20  # a merge is its rank, then the id it makes, in one integer
 _MASK = (1 << _BITS) - 1
 _NONE = 1 << 62
@@ -60,9 +62,10 @@ class WordBpe:
         self.find = regex.compile(self.words).findall
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.cache = _Cache(self)
+        self.written = pa.array(self.tokens, pa.string())
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in vars(self).items() if k not in ("find", "split", "cache")}
+        return {k: v for k, v in vars(self).items() if k not in ("find", "split", "cache", "written")}
 
     def __setstate__(self, state: dict) -> None:
         vars(self).update(state)
@@ -147,8 +150,9 @@ def _ids(bpe: WordBpe, texts: pa.Array) -> pa.ListArray:
 
 
 def _texts(bpe: WordBpe, ids: pa.ListArray) -> pa.Array:
-    tokens = pa.array(bpe.tokens).take(ids.values)
-    joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), " ")
+    tokens = bpe.written.take(ids.flatten())
+    ends = pc.subtract(ids.offsets, ids.offsets[0])  # a slice counts from where it begins
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), " ")
     return joined if ids.null_count == 0 else pc.if_else(ids.is_valid(), joined, None)
 
 
@@ -168,7 +172,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def of(texts: pa.Array) -> pa.Array:
-            return _ids(shared.value, texts)
+            return in_slices(lambda some: _ids(shared.value, some))(texts)
 
         return of(F.col(text) if isinstance(text, str) else text)
 
@@ -178,7 +182,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def of(rows: pa.Array) -> pa.Array:
-            return _texts(shared.value, rows)
+            return in_slices(lambda some: _texts(shared.value, some))(rows)
 
         return of(F.col(ids) if isinstance(ids, str) else ids)
 
@@ -190,9 +194,12 @@ class Tokenizer:
         """
         shared = self._shared
 
-        @F.arrow_udf("struct<ids:array<int>,decoded:string>")
-        def of(texts: pa.Array) -> pa.Array:
+        def both(texts: pa.Array) -> pa.Array:
             ids = _ids(shared.value, texts)
             return pa.StructArray.from_arrays([ids, _texts(shared.value, ids)], ["ids", "decoded"])
 
+        @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+        def of(texts: pa.Array) -> pa.Array:
+            return in_slices(both)(texts)
+
         return of(F.col(text) if isinstance(text, str) else text)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import written
 
-__all__ = ["WORD", "first_texts", "unused", "word_count", "written"]
+__all__ = ["WORD", "first_texts", "in_slices", "unused", "word_count", "written"]
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,6 +28,19 @@ def unused(df: DataFrame, *names: str) -> list[str]:
     return found
 
 
+def in_slices(of: Callable[..., pa.Array], rows: int = 256) -> Callable[..., pa.Array]:
+    """``of`` as a function that handles a few rows of its arrays at a time.
+
+    Spark hands over thousands of texts at once; what Python makes of them on the
+    way to a result then takes memory for a few only.
+    """
+    def whole(first: pa.Array, *more: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of(*(a.slice(at, rows) for a in (first, *more)))
+                                 for at in range(0, max(len(first), 1), rows)])
+
+    return whole
+
+
 def first_texts(texts: DataFrame, n: int, *by: str) -> DataFrame:
     """Of each group ``by``, the ``n`` distinct values of ``text`` that come first by hash.
 

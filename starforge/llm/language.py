@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.common import first_texts
+from starforge.llm.common import first_texts, in_slices
 
 FEATURES = 1 << 16
 UNDETERMINED = "und"
@@ -168,11 +168,14 @@ def predict(spark, model: LanguageModel, text: str | Column) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<language:string,score:double>")
-    def of(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array) -> pa.Array:
         found = [shared.value.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array([x[0] for x in found], pa.string()),
              pa.array([x[1] for x in found], pa.float64())], ["language", "score"])
 
+    @F.arrow_udf("struct<language:string,score:double>")
+    def of(texts: pa.Array) -> pa.Array:
+        return in_slices(judge)(texts)
+
     return of(F.col(text) if isinstance(text, str) else text)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.common import unused, written
+from starforge.llm.common import in_slices, unused, written
 
 _DOC = ["doc", "version"]
 _LINE = "array<struct<at:int,line_id:binary,runs:array<int>>>"
@@ -48,8 +48,7 @@ def shortest_runs(words: list[int], min_words: int) -> list[list[int]]:
 
 
 def _line_table(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    @F.arrow_udf(_LINE)
-    def lines(texts: pa.Array) -> pa.Array:
+    def split(texts: pa.Array) -> pa.Array:
         found = []
         for value in texts:
             rows = [w for line in (value.as_py() or b"").split(b"\n") if (w := line.split())]
@@ -59,6 +58,10 @@ def _line_table(docs: DataFrame, doc_id: str, text: str, min_words: int) -> Data
         return pa.array(found, pa.list_(pa.struct([
             ("at", pa.int32()), ("line_id", pa.binary()), ("runs", pa.list_(pa.int32()))])))
 
+    @F.arrow_udf(_LINE)
+    def lines(texts: pa.Array) -> pa.Array:
+        return in_slices(split)(texts)
+
     return docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("version"),
                        F.inline(lines(F.col(text).cast("binary"))))
 
@@ -145,12 +148,17 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 3, doc_id: str = "do
     lines = written(_line_table(docs, doc_id, text, min_words), "line-ids")
     cuts = written(later_copies(lines).groupBy(*_DOC)
                    .agg(F.collect_set(F.struct("at", "length")).alias("runs")), "line-cuts")
+
+    @F.arrow_udf("struct<text:string,removed:int>")
+    def without(texts: pa.Array, cut: pa.Array) -> pa.Array:
+        return in_slices(_without)(texts, cut)
+
     doc, version, runs, result = unused(docs, "doc", "version", "runs", "result")
     cuts = cuts.withColumnsRenamed({"doc": doc, "version": version, "runs": runs})
     # The cuts grow with the documents, so no input size joins them by broadcast.
     return (docs.join(cuts.hint("merge"), (F.col(doc_id) == F.col(doc))
                       & (F.xxhash64(text) == F.col(version)), "left")
-            .withColumn(result, F.arrow_udf(_without, "struct<text:string,removed:int>")(text, runs))
+            .withColumn(result, without(text, runs))
             .withColumn(text, F.col(f"{result}.text"))
             .withColumn("lines_removed", F.col(f"{result}.removed"))
             .select(*docs.columns, "lines_removed"))

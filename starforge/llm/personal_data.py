@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.common import first_texts
+from starforge.llm.common import first_texts, in_slices
 from starforge.llm.tagger import WINDOW, Tagger
 
 # Kinds in the order in which spans with one start are listed; tag n is kind n - 1.
@@ -175,12 +175,12 @@ def personal_spans(docs: DataFrame, text: str | Column = "text",
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                       ("formed", pa.bool_())])
 
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"kind": k, "start": s, "end": e, "formed": f} for s, e, k, f in spans]
+                         for spans in find_all(texts.to_pylist(), shared.value)], pa.list_(span))
+
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,formed:boolean>>")
     def of(texts: pa.Array) -> pa.Array:
-        found: list = []
-        for i in range(0, len(texts), 256):
-            found += find_all(texts[i:i + 256].to_pylist(), shared.value)
-        return pa.array([[{"kind": k, "start": s, "end": e, "formed": f} for s, e, k, f in spans]
-                         for spans in found], pa.list_(span))
+        return in_slices(find)(texts)
 
     return of(F.col(text) if isinstance(text, str) else text)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starforge.llm.common import in_slices
+
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
 # Greatest distance, in characters, between parts of one credential.
@@ -91,11 +93,14 @@ def secret_spans(text: str | Column) -> Column:
 
 def span_column(text: str | Column, find) -> Column:
     """Apply ``find`` (text to a list of start, end, kind) to a text column."""
-    @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
-    def of(texts: pa.Array) -> pa.Array:
+    def spans(texts: pa.Array) -> pa.Array:
         return pa.array([[{"kind": k, "start": s, "end": e} for s, e, k in find(t.as_py())]
                          for t in texts],
                         pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                             ("end", pa.int32())])))
 
+    @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
+    def of(texts: pa.Array) -> pa.Array:
+        return in_slices(spans)(texts)
+
     return of(F.col(text) if isinstance(text, str) else text)
