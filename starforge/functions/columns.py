@@ -12,7 +12,7 @@ _INTEGER_TYPES = {"bigint": "bigint", "int": "int"}
 # stands for one quote) that ends at a comma or the end of the line, or else
 # any run of non-commas.  The line is matched with a comma put in front, so
 # every match starts at a separator and none is empty.
-_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:

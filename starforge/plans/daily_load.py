@@ -1,41 +1,56 @@
 """From landed feed files to the loaded star, in one run.
 
-Each file counts once: files that repeat an earlier one line for line are left
-out, and a table of staged files, written after their rows, tells which files a
-later run can skip.  A run that stops before that table is written stages the
-same files again into the same folder, so no row counts twice.
+Each file counts once: a table of the files seen so far, with their fingerprints,
+tells which files a run can skip and which new ones repeat a file already staged,
+whatever their landing time.  It is written after the rows, so a run that stops
+before stages the same files again into the same folder, and no row counts twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starforge.operators.feed_audit import redelivered_files
+from starforge.operators.feed_audit import fingerprints, repeated_files
 from starforge.plans.common import staging
 from starforge.plans.feed_jobs import landing, stage_feed
 from starforge.plans.star_load import LoadResult, StarLocations, load_batch, refreshed_fact
 from starforge.schemas import STAGING_NAMES, STAGING_SCHEMA
 from starforge.session import run_folder, written
 
-STAGED_FILES = "staged_files"
+SEEN_FILES = "seen_files"
+# Up to so many new files are named in a filter that the scan itself can apply.
+NAMED_FILES = 1000
+
+
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the given files (one column, source_file)."""
+    names = [row["source_file"] for row in files.limit(NAMED_FILES + 1).collect()]
+    if len(names) <= NAMED_FILES:
+        return lines.where(F.col("source_file").isin(names))
+    return lines.join(files, "source_file", "left_semi")
 
 
 def stage_new_files(lines: DataFrame, where: StarLocations, staging_root: str) -> DataFrame:
-    """Stage the files that no earlier run staged; return all rows staged so far."""
+    """Stage the files that no earlier run has seen; return all rows staged so far."""
     spark, store = lines.sparkSession, where.store
-    done = store.read(STAGED_FILES)
-    copies = written(redelivered_files(lines).select("source_file"), "repeated-files")
-    files = lines.select("source_file").distinct().join(copies, "source_file", "left_anti")
-    if done is not None:
-        files = files.join(done, "source_file", "left_anti")
-    files = written(files, "new-files")
+    seen = store.read(SEEN_FILES)
+    names = lines.select("source_file").distinct()
+    if seen is not None:
+        names = names.join(seen, "source_file", "left_anti")
+    names = written(names, "new-files")
     folder = f"{staging_root.rstrip('/')}/source_cars"
-    if not files.isEmpty():
-        load = "first" if done is None else store.current_path(STAGED_FILES).rpartition("/")[2]
-        stage_feed(lines.join(files, "source_file", "left_semi"), folder,
+    if not names.isEmpty():
+        prints = written(fingerprints(lines_of(lines, names)), "file-prints")
+        staged = None if seen is None else seen.where("staged").drop("staged")
+        copies = repeated_files(lines, prints, staged).select("source_file", F.lit(True).alias("copy"))
+        new = written(prints.join(copies, "source_file", "left")
+                      .withColumn("staged", F.col("copy").isNull()).drop("copy"), "files-to-stage")
+        load = "first" if seen is None else store.current_path(SEEN_FILES).rpartition("/")[2]
+        stage_feed(lines_of(lines, new.where("staged").select("source_file")), folder,
                    f"{staging_root.rstrip('/')}/quarantine", "null", load_id=f"after-{load}")
-        store.write(STAGED_FILES, files if done is None else files.union(done))
-    if store.read(STAGED_FILES) is None:
+        store.write(SEEN_FILES, new if seen is None else new.unionByName(seen))
+    if store.read(SEEN_FILES) is None:
         return spark.createDataFrame([], STAGING_SCHEMA)
     return spark.read.parquet(folder).select(*STAGING_NAMES)
 

@@ -8,6 +8,7 @@ the exports themselves are never modified.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,10 +191,13 @@ def _batch_keys(spark: SparkSession, tables_dir: str, batch: DataFrame
     dimension, with smaller joins.  They are written once, so that joins are
     planned from their true size and do not compute them again.
     """
-    return {spec.name: written(merge_source(latest_members(batch, spec),
-                                            _stored_dim(spark, tables_dir, spec), spec),
-                               f"members-{spec.name}")
-            for spec in STAR.dimensions}
+    def keyed(spec: DimensionSpec) -> DataFrame:
+        stored = _stored_dim(spark, tables_dir, spec)
+        return written(merge_source(latest_members(batch, spec), stored, spec),
+                       f"members-{spec.name}")
+
+    with ThreadPoolExecutor(len(STAR.dimensions)) as pool:  # side by side: they share no table
+        return dict(zip([s.name for s in STAR.dimensions], pool.map(keyed, STAR.dimensions)))
 
 
 def fact_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,10 +249,7 @@ def fact_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = staging(spark, tables_dir).where(
         F.col("Date_ID").isNotNull() & (F.col("Date_ID") <= F.lit(mark)))
     dims = {s.name: _stored_dim(spark, tables_dir, s) for s in STAR.dimensions}
-    for spec in STAR.dimensions:
-        rows = rows.join(dims[spec.name].select(spec.business_key), spec.business_key,
-                         "left_semi")
-    grains = batch_grains(rows, dims)
+    grains = batch_grains(rows, dims).dropna("any", subset=STAR.keys)
     store = seeded_store(spark, tables_dir, "fact_restatement")
     merge_fact(store, grains)
     return read_fact(store)

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -68,6 +69,22 @@ def test_a_stopped_or_repeated_daily_load_counts_every_file_once(spark, data_roo
     assert Counter(tuple(r) for r in refreshed_fact(where).collect()) == fact
 
 
+def test_a_late_copy_with_an_earlier_time_is_left_out(spark, scratch):
+    # made-up feed files; the copy says that it landed before the file it repeats
+    header = ",".join(ref.STAGING_NAMES)
+
+    def landed(name, day, units):
+        return [(name, n, datetime(2024, 1, day), text) for n, text in enumerate(
+            [header, f"B1,D1,M-1,5,{units},DT00001,1,1,2020,b,d,p"], 1)]
+
+    where = StarLocations.under(spark, scratch)
+    first = landed("a.csv", 5, 2)
+    later = first + landed("a_again.csv", 1, 2) + landed("c.csv", 2, 3) + landed("c_again.csv", 3, 3)
+    counts = [daily.stage_new_files(spark.createDataFrame(rows, LINES), where, f"{scratch}/staging")
+              .count() for rows in (first, later, later)]
+    assert counts == [1, 2, 2]
+
+
 def test_layouts_map_source_names_to_staging_columns(spark):
     # made-up landed files in three layouts, one of them unknown
     own = [("shop", "Branch_ID", "string"), ("takings", "Revenue", "bigint"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import prefix_before, ratio
 from starforge.operators.dimensions import latest_members, merge_dimension
-from starforge.operators.facts import star_join, upsert_fact
+from starforge.operators.facts import fact_with_ids, star_join, upsert_fact
 from starforge.operators.incremental import between_marks, extract_increment, next_mark
 from starforge.operators.keys import assign_keys
 from starforge.plans import star_load
@@ -199,6 +199,31 @@ def test_registered_tables_follow_each_load(spark, scratch):
     assert spark.table("star_registered.water_table").first()[0] == "DT00008"
 
 
+@pytest.mark.parametrize("step", ["register_star", "advance_mark"])
+def test_registered_tables_are_right_after_a_stop(spark, scratch, monkeypatch, step):
+    staging = _staging(spark)
+    where = StarLocations.under(spark, f"{scratch}/stop", catalog_schema=f"stopped_{step}")
+    load_batch(spark, staging, where, hi="DT00004")
+    with monkeypatch.context() as patch:
+        patch.setattr(star_load, step, lambda *_args, **_options: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load_batch(spark, staging, where)
+    load_batch(spark, staging, where)
+    dims = {d.name: spark.table(f"stopped_{step}.dim_{d.name}") for d in SALES_STAR.dimensions}
+    by_name = fact_with_ids(spark.table(f"stopped_{step}.factsales"), dims)
+    assert sorted((tuple(r) for r in by_name.collect()), key=repr) == _fact_rows(where)
+
+
+def test_unchanged_dimensions_are_not_written_again(spark, scratch):
+    where = StarLocations.under(spark, f"{scratch}/same")
+    load_batch(spark, _staging(spark), where, hi="DT00005")
+    before = {d.name: where.store.current_path(d.table) for d in SALES_STAR.dimensions}
+    load_batch(spark, _staging(spark), where, hi="DT00006")
+    changed = {d.name for d in SALES_STAR.dimensions
+               if where.store.current_path(d.table) != before[d.name]}
+    assert changed == {"date"}
+
+
 def test_positions_follow_a_multi_column_order_under_ranges(spark):
     from starforge.operators.reports import report_order
     rows = [(y, f"N{i % 7}", (i * 37) % 11 if i % 5 else None)

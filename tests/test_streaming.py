@@ -74,3 +74,12 @@ def test_only_line_feeds_end_lines(spark, scratch):
     texts = spark.createDataFrame([("12",), ("12\r",), ("12\n",), ("x\r\r",)], "t string")
     assert [tuple(r) for r in texts.select(strict_integer("t", "int"), strip_cr("t")).collect()] == [
         (12, "12"), (None, "12"), (None, "12\n"), (None, "x\r")]
+
+
+def test_a_second_checkpoint_adds_to_earlier_sales(spark, scratch):
+    where = StarLocations.under(spark, f"{scratch}/star")
+    land(f"{scratch}/one", "a.csv", ("B1", 4, "DT00001", "One"))
+    refresh(spark, f"{scratch}/one", where, f"{scratch}/first")
+    land(f"{scratch}/two", "b.csv", ("B1", 3, "DT00001", "One"), ("B1", 2, "DT00002", "One"))
+    refresh(spark, f"{scratch}/two", where, f"{scratch}/second")
+    assert units(where) == {("B1", "DT00001"): 7, ("B1", "DT00002"): 2}
