@@ -25,7 +25,7 @@ from starforge.plans import star_sql
 from starforge.plans.common import BATCH_SQL, RATIO_SQL, seeded_store, staging, stored_mark, table
 from starforge.plans.star_load import (
     StarLocations, catch_up, initial_load as _initial_load, load_batch, merge_fact,
-    publish_stored, read_fact, refreshed_fact)
+    publish_stored, read_fact, refreshed_fact, restate)
 from starforge.schemas import SALES_STAR, DimensionSpec
 from starforge.session import run_folder, written
 from starforge.sources.tables import (
@@ -240,18 +240,9 @@ MEASURE_RECONCILIATION_SQL = star_sql.MEASURE_RECONCILIATION_SQL
 
 
 def fact_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply staged corrections dated at or below the mark to the stored fact.
-
-    Only rows whose four IDs the stored dimensions all hold are applied; the
-    dimensions and the mark stay unchanged.
-    """
-    mark = stored_mark(spark, tables_dir)
-    rows = staging(spark, tables_dir).where(
-        F.col("Date_ID").isNotNull() & (F.col("Date_ID") <= F.lit(mark)))
-    dims = {s.name: _stored_dim(spark, tables_dir, s) for s in STAR.dimensions}
-    grains = batch_grains(rows, dims).dropna("any", subset=STAR.keys)
+    """Apply staged corrections dated at or below the mark to the stored fact."""
     store = seeded_store(spark, tables_dir, "fact_restatement")
-    merge_fact(store, grains)
+    restate(staging(spark, tables_dir), store)
     return read_fact(store)
 
 

@@ -50,12 +50,18 @@ class TableStore:
                 found.append(int(m.group(1)))
         return sorted(found)
 
-    def parts(self, name: str) -> dict[str | None, str] | None:
+    def listing_path(self, name: str) -> str | None:
+        """Names the current version of a table in parts; None if it is not in parts."""
+        return self.current_path(f"{name}{_LISTING}")
+
+    def parts(self, name: str, version: str | None = None) -> dict[str | None, str] | None:
         """The folder of each part of ``name`` by the part's value; None if not in parts.
 
         There are as many as the table has slices, such as months of a calendar.
+        ``version`` is an earlier :meth:`listing_path`; the default is the current one.
         """
-        listing = self.read(f"{name}{_LISTING}")
+        listing = (self.read(f"{name}{_LISTING}") if version is None
+                   else self.spark.read.parquet(version))
         if listing is None:
             return None
         return {r["part"]: f"{self.table_path(name)}/{r['folder']}" for r in listing.collect()}
