@@ -2,14 +2,15 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers in their usual
 form are found by pattern.  The spans so labelled in a bounded sample of texts
-train a tagger, which then also finds such data where its form departs from the
-pattern, such as phone numbers without a country code.
+train a tagger, together with the same texts in which each span is written in
+another way: phone numbers without ``+``, other separators, spaces around an ``@``.
+The tagger then also finds such data where its form departs from the pattern.
 
 The tagger reads whole texts in windows of 64 characters that overlap by half.
-Of each window the middle half counts, so every character is judged once and
-with context on both sides; the pieces joined give spans of any length.  Every
-span it may report holds a digit or an ``@``, so windows without one are passed
-over.
+Every character is scored by two windows, and the one in whose middle it lies
+counts more.  The joint scores are then decoded over whole stretches of text at
+once, so windows cannot disagree and spans have any length.  Every span it may
+report holds a digit or an ``@``, so windows without one are passed over.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@]")
 _DIGITS = re.compile(r"[0-9]")
+_SEPARATORS = re.compile(r"[\x20().-]+")
+# Half windows decoded in one go at most; longer stretches are cut there.
+_LONGEST_STRETCH = 64
 
 
 def passes_luhn(digits: str) -> bool:
@@ -106,18 +110,40 @@ def windows_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     return blocks, padded[blocks[:, None] * _HALF + np.arange(WINDOW)]
 
 
+def rewritten(text: str, spans: list[tuple[int, int, str]], draw: np.random.Generator
+              ) -> tuple[str, list[tuple[int, int, str]]]:
+    """``text`` with each span in a form that its pattern misses, and the new spans."""
+    pieces, found, end, length = [], [], 0, 0
+    for start, stop, kind in sorted(spans):
+        if start < end:
+            continue
+        value = text[start:stop]
+        if kind == "phone":
+            value = str(draw.choice(["", "0", "00"])) + value[1:]
+        if kind == "email":
+            value = value.replace("@", str(draw.choice([" @ ", "@ ", " @"])))
+        elif kind != "ip":
+            value = _SEPARATORS.sub(str(draw.choice([" ", "-", ".", "/"])), value)
+        pieces += [text[end:start], value]
+        length += start - end
+        found.append((length, length + len(value), kind))
+        length, end = length + len(value), stop
+    return "".join([*pieces, text[end:]]), found
+
+
 def train_tagger(docs: DataFrame, sample: int = 1000, text: str = "text") -> Tagger | None:
     """Train on the formed spans of at most ``sample`` distinct texts with a digit or an ``@``.
 
-    The texts are those first by hash.  Without any such span there is nothing
-    to learn and no tagger.
+    The texts are those first by hash; each is read as it stands and with its spans
+    :func:`rewritten`.  Without any such span there is nothing to learn and no tagger.
     """
     texts = first_texts(docs.select(F.col(text).alias("text"))
                         .where(F.col("text").rlike("[0-9@]")), sample).toPandas()["text"]
-    windows, tags = [], []
-    for value in texts:
+    windows, tags, draw = [], [], np.random.default_rng(1)
+    labelled = [(value, formed_spans(value)) for value in texts]
+    for value, spans in labelled + [rewritten(*one, draw) for one in labelled if one[1]]:
         own = np.zeros(len(value) + _EDGE + WINDOW, np.uint8)
-        for start, end, kind in formed_spans(value):
+        for start, end, kind in spans:
             own[start + _EDGE:end + _EDGE] = KINDS.index(kind) + 1
         blocks, codes = windows_of(value)
         windows.append(codes)
@@ -127,18 +153,56 @@ def train_tagger(docs: DataFrame, sample: int = 1000, text: str = "text") -> Tag
     return Tagger(len(KINDS) + 1).fit(np.concatenate(windows), np.concatenate(tags))
 
 
+def _stretch_tags(at: np.ndarray, scores: np.ndarray, tagger: Tagger
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and tags of all half windows that windows ``at`` cover.
+
+    Window k covers the halves k and k + 1; halves in a row are decoded as one.
+    """
+    halves = np.unique(np.concatenate([at, at + 1]))
+    weight = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])[:, None, None] + np.float32(1)
+    joint = np.zeros((_HALF, len(halves), scores.shape[2]), np.float32)
+    shares = np.zeros((_HALF, len(halves), 1), np.float32)
+    for half, part in ((at, slice(_HALF)), (at + 1, slice(_HALF, WINDOW))):
+        place = np.searchsorted(halves, half)
+        joint[:, place] += scores[part] * weight[part]
+        shares[:, place] += weight[part]
+    joint /= shares
+
+    first = np.flatnonzero(np.diff(halves, prepend=-2) != 1)
+    lengths = np.diff(first, append=len(halves))
+    cut = [(f + i, min(_LONGEST_STRETCH, n - i)) for f, n in zip(first, lengths)
+           for i in range(0, n, _LONGEST_STRETCH)]
+    tags = np.empty((len(halves), _HALF), np.uint8)
+    first, lengths = np.array(cut).T
+    room = 1 << np.ceil(np.log2(lengths)).astype(int)  # stretches of like length go together
+    for size in np.unique(room):
+        begin, length = first[room == size], lengths[room == size]
+        place = begin[:, None] + np.arange(size)
+        held = np.arange(size) < length[:, None]
+        some = joint[:, np.minimum(place, len(halves) - 1)] * held[None, :, :, None]
+        best = tagger.best_tags(some.transpose(2, 0, 1, 3).reshape(size * _HALF, len(begin), -1))
+        tags[place[held]] = best.reshape(len(begin), size, _HALF)[held]
+    return halves, tags
+
+
 def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, str]]]:
     """What the tagger finds in each text, where the kind's own rule holds."""
     cut = [windows_of(t) for t in texts]
+    # Windows of all texts in one row of numbers, with a gap after each text.
+    offset = np.cumsum([0, *(len(t) // _HALF + 4 for t in texts)])
+    at = np.concatenate([blocks + o for (blocks, _), o in zip(cut, offset)])
+    if not len(at):
+        return [[] for _ in texts]
     every = np.concatenate([w for _, w in cut])
-    tags = np.concatenate([np.empty((0, WINDOW), np.uint8),
-                           *(tagger.decode(every[i:i + 4096]) for i in range(0, len(every), 4096))])
-    found, used = [], 0
-    for text, (blocks, _) in zip(texts, cut):
-        whole = np.zeros((len(text) // _HALF + 2, _HALF), np.uint8)
-        whole[blocks] = tags[used:used + len(blocks), _EDGE:_EDGE + _HALF]
-        used += len(blocks)
-        whole = np.concatenate([[0], whole.ravel()[:len(text)], [0]])
+    scores = np.concatenate([tagger.scores(every[i:i + 4096]) for i in range(0, len(every), 4096)], 1)
+    halves, tags = _stretch_tags(at, scores, tagger)
+    found = []
+    for text, start, end in zip(texts, offset, offset[1:]):
+        own = slice(*np.searchsorted(halves, [start, end]))
+        whole = np.zeros((end - start, _HALF), np.uint8)
+        whole[halves[own] - start] = tags[own]
+        whole = np.concatenate([[0], whole.ravel()[_EDGE:_EDGE + len(text)], [0]])
         edges = np.flatnonzero(np.diff(whole))
         found.append([(int(s), int(e), KINDS[whole[s + 1] - 1]) for s, e in zip(edges, edges[1:])
                       if whole[s + 1] and _HOLDS[KINDS[whole[s + 1] - 1]](text[s:e])])

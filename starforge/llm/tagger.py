@@ -55,15 +55,23 @@ class Tagger:
         both = np.concatenate([ahead, back[::-1]], axis=2)
         return both @ self.p["out"] + self.p["out_bias"], (codes, both, kept_ahead, kept_back)
 
+    def scores(self, windows: np.ndarray) -> np.ndarray:
+        """How well each tag fits each character of windows: (character, window, tag)."""
+        return self._emissions(windows)[0]
+
     def decode(self, windows: np.ndarray) -> np.ndarray:
-        """The likeliest tags of windows (rows of ``WINDOW`` bytes), by Viterbi."""
-        scores, _ = self._emissions(windows)
+        """The likeliest tags of each window for itself."""
+        return self.best_tags(self.scores(windows))
+
+    def best_tags(self, scores: np.ndarray) -> np.ndarray:
+        """The likeliest tags of stretches of text, by Viterbi, from :meth:`scores` of any length."""
         best, came = scores[0], []
         for now in scores[1:]:
             options = best[:, :, None] + self.p["moves"]
             came.append(options.argmax(1))
             best = options.max(1) + now
-        tags, each = np.empty(windows.shape, np.uint8), np.arange(len(windows))
+        tags = np.empty((scores.shape[1], len(scores)), np.uint8)
+        each = np.arange(len(tags))
         tags[:, -1] = last = best.argmax(1)
         for t in range(len(came) - 1, -1, -1):
             tags[:, t] = last = came[t][each, last]

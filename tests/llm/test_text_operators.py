@@ -239,6 +239,16 @@ def plain_personal(text):
             for m in re.finditer(pattern, text) if holds(m[0])]
 
 
+def test_rewritten_spans_keep_their_place():
+    text = "ann@example.com or 4111 1111-1111 1111, else +1 (555) 555-0199 and 10.0.0.1."
+    spans = personal_data.formed_spans(text)
+    other, moved = personal_data.rewritten(text, spans, np.random.default_rng(3))
+    assert [k for *_, k in moved] == ["email", "card", "phone", "ip"]
+    assert re.sub("[^a-z0-9]", "", other[slice(*moved[0][:2])]) == "annexamplecom"
+    assert re.sub("[^0-9]", "", other[slice(*moved[1][:2])]) == "4111" + "1" * 12
+    assert other[slice(*moved[3][:2])] == "10.0.0.1" and other.endswith(" and 10.0.0.1.")
+
+
 def test_formed_personal_data_equals_plain_patterns():
     rng = random.Random(7)
     pieces = ["ann", "@", ".", "example.com", "-", " ", "10", "255", "256", "0001", "+1 (555) 555-01",
@@ -299,6 +309,12 @@ def test_tagger_finds_what_patterns_miss(spark):
     assert [s for s in spans if s[3]] == [(*plain_personal(text)[0], True)]
     found = docs.select(personal_data.personal_spans(docs, "text", tagger).alias("s")).collect()
     assert sum(len(r["s"]) > 0 for r in found) == 300
+    # New texts whose phone numbers no pattern finds, and new texts without any.
+    odd = [f"{invented(rng, 30)} 1 {phone()} {invented(rng, 12)}" for _ in range(100)]
+    held_out = personal_data.find_all(odd, tagger)
+    assert sum([s[2:] for s in spans] == [("phone", False)] for spans in held_out) >= 90
+    plain = [f"{invented(rng, 30)} {rng.randint(1, 99)} {invented(rng, 12)}" for _ in range(100)]
+    assert sum(map(len, personal_data.find_all(plain, tagger))) <= 2
     assert personal_data.train_tagger(docs.limit(0)) is None
     assert personal_data.find_all([None, "", "no data"], tagger) == [[], [], []]
 
