@@ -45,9 +45,15 @@ def first_texts(texts: DataFrame, n: int, *by: str) -> DataFrame:
     """Of each group ``by``, the ``n`` distinct values of ``text`` that come first by hash.
 
     Only hashes are compared across the table, so copies of a text cost little.
+    Hashes are spread evenly, so a group's number of them tells below which one its
+    first ``n`` lie, with ample room; only those are put in order.
     """
     hashed = texts.select(*by, "text", F.xxhash64("text").alias("hash"))
-    first = hashed.select(*by, "hash").distinct()
+    share = (2 * n + 100) / F.greatest(F.approx_count_distinct("hash"), F.lit(1))
+    limits = written(hashed.groupBy(*by).agg(share.alias("share")), "hash-limits")
+    near = F.col("hash") / F.lit(2.0 ** 64) + 0.5 <= F.col("share")
+    first = (hashed.join(limits, list(by)) if by else hashed.crossJoin(F.broadcast(limits))
+             ).where(near).select(*by, "hash").distinct()
     if by:
         place = F.row_number().over(Window.partitionBy(*by).orderBy("hash"))
         first = first.withColumn("place", place).where(F.col("place") <= n).drop("place")
