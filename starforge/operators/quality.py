@@ -36,29 +36,37 @@ def duplicate_rows(df: DataFrame, cols: list[str] | None = None,
               .where(F.col(count_as) > 1))
 
 
+# Tasks that merge a profile's sketches before the last one does.
+SLOTS = 256
+
+
 def profile(df: DataFrame, typed_columns: list[tuple[str, str]] = STAGING_COLUMNS,
             lg_config_k: int = 14) -> DataFrame:
     """Row count, NULLs, approximate distinct count, least and greatest value.
 
-    One aggregate computes every statistic of every column.  Distinct values
-    are estimated with mergeable HyperLogLog sketches of ``2**lg_config_k``
-    buckets (relative standard error about 0.8% at the default), well within
-    5%; the sketches combine map-side, so no value is shuffled.  Numbers
+    Distinct values are estimated with mergeable HyperLogLog sketches of
+    ``2**lg_config_k`` buckets (relative standard error about 0.8% at the default),
+    well within 5%.  Sketches combine in each map task, then in up to ``SLOTS``
+    tasks, so the last one merges few of them however large the table is.  Numbers
     compare as numbers and are written as decimal text.
     """
     names = [n for n, _ in typed_columns]
     text = {n for n, t in typed_columns if t == "string"}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    first, last = [F.count(F.lit(1)).alias("_rows")], [F.sum("_rows").alias("_rows")]
     for n in names:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(n), lg_config_k))
-        if n in text:
-            # The sketch skips empty strings, which are values: count one if present.
-            estimate = estimate + F.coalesce(F.max((F.col(n) == "").cast("int")), F.lit(0))
-        aggs += [F.count_if(F.col(n).isNull()).alias(f"{n}__nulls"),
-                 estimate.alias(f"{n}__distinct"),
-                 F.min(n).cast("string").alias(f"{n}__min"),
-                 F.max(n).cast("string").alias(f"{n}__max")]
-    wide = df.agg(*aggs)
+        # The sketch skips empty strings, which are values: count one if present.
+        empty = (F.col(n) == "").cast("int") if n in text else F.lit(0)
+        first += [F.count_if(F.col(n).isNull()).alias(f"{n}__nulls"),
+                  F.hll_sketch_agg(F.col(n), lg_config_k).alias(f"{n}__sketch"),
+                  F.max(empty).alias(f"{n}__empty"), F.min(n).alias(f"{n}__min"),
+                  F.max(n).alias(f"{n}__max")]
+        distinct = F.hll_sketch_estimate(F.hll_union_agg(f"{n}__sketch"))
+        last += [F.sum(f"{n}__nulls").alias(f"{n}__nulls"),
+                 (distinct + F.coalesce(F.max(f"{n}__empty"), F.lit(0))).alias(f"{n}__distinct"),
+                 F.min(f"{n}__min").cast("string").alias(f"{n}__min"),
+                 F.max(f"{n}__max").cast("string").alias(f"{n}__max")]
+    slot = (F.spark_partition_id() % SLOTS).alias("_slot")
+    wide = df.select(*names, slot).groupBy("_slot").agg(*first).agg(*last).fillna(0)
     stack = ", ".join(
         f"'{n}', `{n}__nulls`, `{n}__distinct`, `{n}__min`, `{n}__max`" for n in names)
     long = wide.selectExpr(

@@ -8,6 +8,7 @@ import pytest
 from starforge.operators import star_versions
 from starforge.operators.branch_days import names_at
 from starforge.operators.price_sketches import daily_prices, price_quantiles
+from starforge.operators.quality import profile
 from starforge.operators.similar_names import similar_names
 from starforge.plans.star_load import StarLocations, load_batch, refreshed_fact
 from starforge.schemas import STAGING_SCHEMA
@@ -93,3 +94,15 @@ def test_summary_counts_no_change_twice_after_a_stop(spark, scratch, monkeypatch
     assert {(r.Date_ID, r.Revenue, r.change, r.copies) for r in added} == {
         ("DT00004", 40, "added", 1), ("DT00040", 400, "added", 1)}
     assert refreshed_fact(where).count() == 5
+
+
+def test_profile_merges_what_each_part_of_the_table_holds(spark):
+    rows = [(f"B{i % 500}" if i % 7 else "", None if i % 3 else i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "name string, n int").repartition(9)
+    found = {r.column_name: r for r in profile(df, [("name", "string"), ("n", "int")]).collect()}
+    for at, (column, least, most) in enumerate((("name", "", "B99"), ("n", "0", "2997"))):
+        values, row = [r[at] for r in rows if r[at] is not None], found[column]
+        assert (row["rows"], row.nulls) == (3000, 3000 - len(values))
+        assert (row.min_value, row.max_value) == (least, most)
+        assert abs(row.approx_distinct / len(set(values)) - 1) < 0.05
+    assert all(r["rows"] == 0 for r in profile(df.limit(0), [("name", "string")]).collect())
