@@ -1,4 +1,4 @@
-"""Branches over the days of the calendar: names as of a day, gaps, unusual days.
+"""Branches over the days of the calendar: names as of a day, gaps, unusual days, forecasts.
 
 Rows are first reduced to one per branch and day.  A branch then has as many rows
 as the calendar has days, however much it sells, so windows over its days stay
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import trim_spaces_to_null
+from starforge.session import written
 
 BRANCH, DATE, NAME = "Branch_ID", "Date_ID", "BranchName"
 
@@ -22,7 +23,7 @@ def numbered_days(rows: DataFrame) -> DataFrame:
 
 
 def date_id(day: Column) -> Column:
-    return F.concat(F.lit("DT"), F.lpad(day.cast("string"), 5, "0"))
+    return F.format_string("DT%05d", day)
 
 
 def names_at(sales: DataFrame, staged: DataFrame) -> DataFrame:
@@ -89,3 +90,60 @@ def unusual_days(rows: DataFrame, window: int = 28, times: int = 3) -> DataFrame
         BRANCH, date_id(F.col("day")).alias(DATE), "units",
         (F.col("total").cast("double") / window).alias("usual_units"),
         (F.sqrt(F.col("spread").cast("double")) / window).alias("deviation"))
+
+
+# Spans of days whose mean may serve as a forecast, and how many past forecasts judge them.
+MEAN_DAYS = (7, 14, 28, 56, 84)
+PAST_FORECASTS = 3
+
+
+def forecast_units(rows: DataFrame, ahead: int = 28) -> DataFrame:
+    """Each branch's expected units on each of the next ``ahead`` days, made twice.
+
+    One forecast is made on the latest day of any branch, the other ``ahead`` days
+    before it from what was known then, so its days show both ``actual_units`` and
+    ``expected_units``.  A forecast covers the branches with a row in the ``ahead``
+    days up to the one it is made on.
+
+    Half of what is expected is the branch's mean over the last ``ahead`` days.  The
+    other half is its mean over the span that would have forecast all branches best
+    the last times, so it follows a trend where there is one and evens out noise
+    where there is none.
+    """
+    daily = written(numbered_days(rows).groupBy(BRANCH, "day").agg(
+        F.coalesce(F.sum("Units_Sold"), F.lit(0)).cast("bigint").alias("units")), "branch-days")
+    latest = daily.agg(F.max("day")).first()[0] or 0
+    known = (daily.withColumn("made", F.explode(F.array(F.lit(latest - ahead), F.lit(latest))))
+             .withColumn("age", F.col("made") - F.col("day")).where("age >= 0"))
+    units = F.col("units").cast("double")
+
+    def over(first_age: int, days: int, value: Column) -> Column:
+        inside = (F.col("age") >= first_age) & (F.col("age") < first_age + days)
+        return F.coalesce(F.sum(F.when(inside, value)), F.lit(0.0))
+
+    # Means and squares of each span, as of ``made`` and as of each past forecast.
+    spans = sorted({*MEAN_DAYS, ahead})
+    past = range(1, PAST_FORECASTS + 1)
+    means = known.groupBy("made", BRANCH).agg(
+        F.min("age").alias("idle"),
+        *[(over(k * ahead, n, units) / n).alias(f"mean_{k}_{n}") for k in (0, *past) for n in spans],
+        *[over((k - 1) * ahead, ahead, units * units).alias(f"squares_{k}") for k in past])
+    means = written(means, "branch-means")
+
+    def error(k: int, n: int) -> Column:
+        """Squared error of the mean over ``n`` days in the ``ahead`` days after forecast ``k``."""
+        mean, came = F.col(f"mean_{k}_{n}"), F.col(f"mean_{k - 1}_{ahead}")
+        return F.col(f"squares_{k}") + ahead * mean * (mean - 2 * came)
+
+    errors = means.groupBy("made").agg(*[
+        F.sum(sum((error(k, n) for k in past), F.lit(0.0))).alias(str(n)) for n in spans]).collect()
+    best = {row["made"]: min(spans, key=lambda n: row[str(n)]) for row in errors}
+    chosen = F.coalesce(*[F.when(F.col("made") == made, F.col(f"mean_0_{n}"))
+                          for made, n in best.items()], F.lit(0.0))
+    expected = means.where(F.col("idle") < ahead).select(
+        BRANCH, F.explode(F.sequence(F.col("made") + 1, F.col("made") + ahead)).alias("day"),
+        F.greatest((F.col(f"mean_0_{ahead}") + chosen) / 2, F.lit(0.0)).alias("expected_units"))
+    return expected.join(daily, [BRANCH, "day"], "left").select(
+        BRANCH, date_id(F.col("day")).alias(DATE),
+        F.when(F.col("day") <= latest, F.coalesce("units", F.lit(0))).alias("actual_units"),
+        "expected_units")

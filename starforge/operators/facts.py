@@ -65,6 +65,13 @@ def batch_grains(rows: DataFrame, dims: dict[str, DataFrame],
     return resolved.select(*star.measures, ratio(num, den).alias(star.ratio), *star.keys)
 
 
+def of_grains(rows: DataFrame, grains: DataFrame, columns: list[str], how: str = "left_semi"
+              ) -> DataFrame:
+    """The rows that share a grain with ``grains``, NULL matching NULL; ``left_anti`` for the others."""
+    r, g = rows.alias("r"), grains.alias("g")
+    return r.join(g, [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in columns], how)
+
+
 def upsert_fact(target: DataFrame, source: DataFrame, star: StarSpec = SALES_STAR,
                 on_duplicate: str = "sum") -> DataFrame:
     """Replace every target row of a source grain; keep the other target rows.
@@ -83,10 +90,7 @@ def upsert_fact(target: DataFrame, source: DataFrame, star: StarSpec = SALES_STA
         grains = rollup(source, keys, star).select(*star.fact_columns)
     else:
         raise ValueError("on_duplicate must be 'sum' or 'error'")
-    t = target.select(*star.fact_columns).alias("t")
-    s = grains.select(*keys).alias("s")
-    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    kept = t.join(s, cond, "left_anti").select(*star.fact_columns)
+    kept = of_grains(target.select(*star.fact_columns), grains, keys, "left_anti")
     return kept.unionByName(grains)
 
 

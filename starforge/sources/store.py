@@ -102,9 +102,13 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def write_parts(self, name: str, df: DataFrame, by: str) -> None:
-        """Replace the parts of ``name`` that ``df`` holds, by the value of column ``by``."""
-        old = self.parts(name) or {}
+    def write_parts(self, name: str, df: DataFrame, by: str, replacing: list | None = None) -> None:
+        """Replace the parts of ``name`` that ``df`` holds, by the value of column ``by``.
+
+        Parts named in ``replacing`` go even if ``df`` holds no row of them.
+        """
+        gone = {None if v is None else str(v) for v in replacing or ()}
+        old = {part: folder for part, folder in (self.parts(name) or {}).items() if part not in gone}
         batch = f"parts/{uuid.uuid4().hex}"
         df.write.partitionBy(by).parquet(f"{self.table_path(name)}/{batch}")
         root = f"{self.table_path(name)}/"

@@ -1,12 +1,13 @@
 """Names, prices and changes of the star against plain Python; all rows are made up."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from starforge.operators import star_versions
-from starforge.operators.branch_days import names_at
+from starforge.operators.branch_days import forecast_units, names_at
 from starforge.operators.price_sketches import daily_prices, price_quantiles
 from starforge.operators.quality import profile
 from starforge.operators.similar_names import similar_names
@@ -106,3 +107,31 @@ def test_profile_merges_what_each_part_of_the_table_holds(spark):
         assert (row.min_value, row.max_value) == (least, most)
         assert abs(row.approx_distinct / len(set(values)) - 1) < 0.05
     assert all(r["rows"] == 0 for r in profile(df.limit(0), [("name", "string")]).collect())
+
+
+def test_forecasts_are_as_good_as_a_mean_and_use_only_what_was_known(spark, data_root):
+    staged = spark.read.parquet(f"{data_root}/odd/source_cars.parquet")
+    found = forecast_units(staged).collect()
+    sold, seen = Counter(), set()
+    for r in staged.collect():
+        if r.Branch_ID is not None and r.Date_ID and re.fullmatch("DT[0-9]{5}", r.Date_ID):
+            sold[r.Branch_ID, int(r.Date_ID[2:])] += r.Units_Sold or 0
+            seen.add((r.Branch_ID, int(r.Date_ID[2:])))
+    latest = max(day for _, day in seen)
+    want = {(b, day) for made in (latest - 28, latest) for b, d in seen if made - 28 < d <= made
+            for day in range(made + 1, made + 29)}
+    assert sorted((r.Branch_ID, int(r.Date_ID[2:])) for r in found) == sorted(want)
+    error = by_mean = 0
+    for r in found:
+        day = int(r.Date_ID[2:])
+        assert r.actual_units == (sold[r.Branch_ID, day] if day <= latest else None)
+        assert 0 <= r.expected_units < float("inf")
+        if day <= latest:
+            mean = sum(sold[r.Branch_ID, d] for d in range(latest - 55, latest - 27)) / 28
+            error += (r.expected_units - r.actual_units) ** 2
+            by_mean += (mean - r.actual_units) ** 2
+    assert error <= 1.1 * by_mean
+    then = {(r.Branch_ID, r.Date_ID): r.expected_units for r in found if r.actual_units is not None}
+    early = forecast_units(staged.where(f"Date_ID <= 'DT{latest - 28:05d}'")).where("actual_units is null")
+    assert {(r.Branch_ID, r.Date_ID): r.expected_units for r in early.collect()} == pytest.approx(then)
+    assert forecast_units(staged.limit(0)).count() == 0

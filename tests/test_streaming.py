@@ -2,9 +2,11 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from starforge.plans.star_load import StarLocations, load_batch, refreshed_fact
 from starforge.schemas import STAGING_NAMES, STAGING_SCHEMA
-from starforge.streaming import feed_stream
+from starforge.streaming import feed_stream, unique_files
 
 
 def land(folder, name, *sales, header=True, age_days=0):
@@ -83,3 +85,44 @@ def test_a_second_checkpoint_adds_to_earlier_sales(spark, scratch):
     land(f"{scratch}/two", "b.csv", ("B1", 3, "DT00001", "One"), ("B1", 2, "DT00002", "One"))
     refresh(spark, f"{scratch}/two", where, f"{scratch}/second")
     assert units(where) == {("B1", "DT00001"): 7, ("B1", "DT00002"): 2}
+
+
+def test_files_that_repeat_a_recent_one_are_held_back(spark, scratch):
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+    one, two = ("B1", 4, "DT00001", "One"), ("B2", 4, "DT00001", "Two")
+    # c repeats a; d is held against a, not against c; e comes eight days after a
+    for name, age, sale in (("a.csv", 20, one), ("b.csv", 19, two), ("c.csv", 15, one),
+                            ("d.csv", 13, one), ("e.csv", 12, one), ("f.csv", 6, one)):
+        land(landing, name, sale, age_days=age)
+
+    def run(to, per_batch):
+        unique_files.start_unique_files(spark, landing, to, f"{checkpoint}{per_batch}",
+                                        max_files_per_trigger=per_batch).awaitTermination()
+        passed = unique_files.read_unique_lines(spark, to).collect()
+        held = unique_files.read_held_files(spark, to).collect()
+        return (sorted((os.path.basename(r.source_file), r.line_no) for r in passed),
+                {(os.path.basename(r.source_file), os.path.basename(r.original_file)) for r in held})
+
+    want = (sorted((f, n) for f in ("a.csv", "b.csv", "e.csv") for n in (1, 2)),
+            {("c.csv", "a.csv"), ("d.csv", "a.csv"), ("f.csv", "e.csv")})
+    assert run(f"{out}6", 6) == want
+    assert run(f"{out}2", 2) == want
+    for name in ("2", ".2.crc"):  # as if the stream had stopped before it committed the batch
+        os.remove(f"{checkpoint}2/commits/{name}")
+    assert run(f"{out}2", 2) == want
+    recent = spark.read.parquet(f"{out}2/recent_files/v00000003")
+    assert [os.path.basename(r.source_file) for r in recent.collect()] == ["e.csv"]
+
+
+def test_lines_decide_where_fingerprints_agree(spark, scratch, monkeypatch):
+    def same_for_all(lines):
+        return lines.groupBy("source_file").agg(
+            F.min("landed_at").alias("landed_at"), F.count("*").alias("n"),
+            *[F.sum(F.lit(1)).alias(s) for s in ("s0", "s1", "s2", "s3")])
+
+    monkeypatch.setattr(unique_files, "fingerprints", same_for_all)
+    for name, age, units_sold in (("a.csv", 3, 1), ("b.csv", 2, 2)):
+        land(f"{scratch}/landing", name, ("B1", units_sold, "DT00001", "One"), age_days=age)
+    unique_files.start_unique_files(spark, f"{scratch}/landing", scratch, f"{scratch}/c").awaitTermination()
+    assert unique_files.read_unique_lines(spark, scratch).count() == 4
+    assert unique_files.read_held_files(spark, scratch).count() == 0
