@@ -37,6 +37,33 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+# Letters and numbers that Unicode 16 added, as first and last of each range.
+UNICODE_16 = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D40, 0x10D65),
+    (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4), (0x11380, 0x113B7), (0x113D1, 0x113D3), (0x116D0, 0x116E3),
+    (0x11BC0, 0x11BE0), (0x11BF0, 0x11BF9), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16130, 0x16139),
+    (0x16D40, 0x16D6C), (0x16D70, 0x16D79), (0x18CFF, 0x18CFF), (0x1CCF0, 0x1CCF9), (0x1E5D0, 0x1E5FA)]
+# Capitals that Unicode 16 and 17 added, with their small letters.
+NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3,
+                0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+                **{c: c + 32 for c in range(0x10D50, 0x10D66)},
+                **{c: c + 27 for c in range(0x16EA0, 0x16EB9)}}
+
+
+def _newer(kind: str) -> list[str]:
+    """Letters or numbers (``L``, ``N``) to ``regex`` that this Python does not know yet."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    return [c for c in regex.findall(rf"\p{{{kind}}}", every) if unicodedata.category(c) == "Cn"]
+
+
+def _ranges(chars: list[str]) -> str:
+    """A regular expression's character class, by its ranges."""
+    codes = set(map(ord, chars))
+    first = sorted(c for c in codes if c - 1 not in codes)
+    last = sorted(c for c in codes if c + 1 not in codes)
+    return "[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(first, last)) + "]"
+
+
 class WordBpe:
     """A vocabulary with its merges; ``encode`` and ``token`` are its two directions."""
 
@@ -54,18 +81,30 @@ class WordBpe:
         self.last = [ids[c + model["end_of_word_suffix"]] for c in letters]
         self.special = {t["content"]: array("i", [t["id"]]).tobytes() for t in added}
         self.words = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # Texts with characters newer than this Python take a path of their own, on which
+        # those that came after Unicode 16 are no letters, as in the vocabulary's words.
+        newer = {kind: _newer(kind) for kind in "LN"}
+        self.newer = _ranges(newer["L"] + newer["N"]) if any(newer.values()) else r"(?!)"
+        self.older_words = self.words
+        for kind, chars in newer.items():
+            if newest := [c for c in chars if not any(a <= ord(c) <= b for a, b in UNICODE_16)]:
+                self.older_words = self.older_words.replace(
+                    rf"\p{{{kind}}}", rf"[\p{{{kind}}}--{_ranges(newest)}]")
         by_id = {i: t for t, i in ids.items()} | {t["id"]: t["content"] for t in added}
         self.tokens = [by_id.get(i, "") for i in range(max(by_id) + 1)]
         self._ready()
 
     def _ready(self) -> None:
         self.find = regex.compile(self.words).findall
+        self.has_newer = regex.compile(self.newer).search
+        self.find_older = regex.compile(self.older_words, regex.V1).findall
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.cache = _Cache(self)
         self.written = pa.array(self.tokens, pa.string())
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in vars(self).items() if k not in ("find", "split", "cache", "written")}
+        return {k: v for k, v in vars(self).items() if k not in (
+            "find", "has_newer", "find_older", "split", "cache", "written")}
 
     def __setstate__(self, state: dict) -> None:
         vars(self).update(state)
@@ -82,7 +121,9 @@ class WordBpe:
     def _plain(self, text: str) -> bytes:
         # Letters are lower-cased one by one: a sigma at a word's end is like any other.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.cache.__getitem__, self.find(text)))
+        if text.isascii() or not self.has_newer(text):
+            return b"".join(map(self.cache.__getitem__, self.find(text)))
+        return b"".join(map(self.cache.__getitem__, self.find_older(text.translate(NEW_CAPITALS))))
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""

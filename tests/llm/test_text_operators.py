@@ -101,6 +101,16 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert tuple(r["both"]) == (r["ids"], r["back"])
 
 
+def test_every_character_is_read_as_the_library_reads_it():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    library, own = LibraryTokenizer.from_file(path), bpe.WordBpe(path)
+    codes = [c for c in [*range(0x34000), *range(0xE0000, 0xE0200)] if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(codes), 500):  # each stands in a word, alone and doubled
+        text = " ".join(f"a{chr(c)}b {chr(c)}{chr(c)}." for c in codes[start:start + 500])
+        assert np.frombuffer(own.encode(text), np.int32).tolist() == library.encode(
+            text, add_special_tokens=False).ids, hex(codes[start])
+
+
 # --- repeated lines
 
 def brute_without_repeats(docs, min_words):
