@@ -165,12 +165,18 @@ class Graph:
         return np.divmod(np.sort(np.concatenate(found)), self.n)
 
 
+def _found_others(graph: Graph, asked: np.ndarray, cosine: float, beam: int) -> int:
+    q, at = graph.within(asked, cosine, beam)
+    return (asked[q] != at).sum()
+
+
 def graph_links(graph: Graph, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs (a < b) found in the graph, searched until the audit is content."""
     audited = np.unique(np.linspace(0, graph.n - 1, AUDITED).astype(int))
-    exact = (graph.rows[audited] @ graph.rows.T >= cosine).sum()
+    near = graph.rows[audited] @ graph.rows.T >= cosine
+    near[np.arange(len(audited)), audited] = False  # a vector always finds itself
     beam = 16
-    while (len(graph.within(audited, cosine, beam)[0]) < LEAST_RECALL * exact
+    while (_found_others(graph, audited, cosine, beam) < LEAST_RECALL * near.sum()
            and beam < graph.n):
         beam *= 4
     left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
