@@ -8,6 +8,7 @@ import pytest
 
 from starforge.operators import star_versions
 from starforge.operators.branch_days import forecast_units, names_at
+from starforge.operators.dependencies import column_dependencies
 from starforge.operators.price_sketches import daily_prices, price_quantiles
 from starforge.operators.quality import profile
 from starforge.operators.similar_names import similar_names
@@ -135,3 +136,13 @@ def test_forecasts_are_as_good_as_a_mean_and_use_only_what_was_known(spark, data
     early = forecast_units(staged.where(f"Date_ID <= 'DT{latest - 28:05d}'")).where("actual_units is null")
     assert {(r.Branch_ID, r.Date_ID): r.expected_units for r in early.collect()} == pytest.approx(then)
     assert forecast_units(staged.limit(0)).count() == 0
+
+
+def test_dependencies_compare_values_in_their_own_types(spark):
+    rows = spark.createDataFrame([("a", 0.0, 1), ("a", -0.0, 1), ("b", 0.0, 2), ("b", 1.5, None), (None, 1.5, 2)],
+                                 "name string, price double, n int")
+    found = {(r.determinant, r.dependent): tuple(r)[2:] for r in column_dependencies(rows).collect()}
+    assert found == {("name", "price"): (4, 2, 1), ("price", "name"): (4, 2, 1),
+                     ("name", "n"): (3, 2, 0), ("n", "name"): (3, 2, 0),
+                     ("price", "n"): (4, 2, 1), ("n", "price"): (4, 2, 1)}
+    assert all(tuple(r)[2:] == (0, 0, 0) for r in column_dependencies(rows.limit(0)).collect())
