@@ -55,9 +55,11 @@ def csv_fields(line: Column | str) -> Column:
 
     Fields are separated by commas outside double quotes.  A quoted field loses
     its enclosing quotes and each doubled quote becomes one quote.  An empty
-    field becomes NULL; all other text is kept exactly.
+    field becomes NULL; all other text is kept exactly.  A line without a quote is
+    cut at its commas, which is much quicker.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
+    text = _col(line)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
@@ -66,7 +68,8 @@ def csv_fields(line: Column | str) -> Column:
         value = F.when(quoted, inner).otherwise(f)
         return F.nullif(value, F.lit(""))
 
-    return F.transform(raw, unquote)
+    return F.when(text.contains('"'), F.transform(raw, unquote)).otherwise(
+        F.transform(F.split(text, ","), lambda f: F.nullif(f, F.lit(""))))
 
 
 def latest_value(order: Column | str, value: Column | str) -> Column:

@@ -57,7 +57,9 @@ def strip_cr(line: Column | str) -> Column:
 def file_headers(lines: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
     """One row per file: its header text and fields, and the first layout that they fit.
 
-    ``layout`` is the layout's position in ``layouts``, NULL if none fits.
+    ``layout`` is the layout's position in ``layouts``, NULL if none fits, and
+    ``places`` has the field's place for each entry of that layout, so that lines
+    need not look their header up.
     """
     first = lines.where(F.col("line_no") == 1).select(
         "source_file", strip_cr("line").alias("header_text"))
@@ -66,7 +68,12 @@ def file_headers(lines: DataFrame, layouts: list[Layout] | None = None) -> DataF
     layout = F.coalesce(*[
         F.when(found == F.array_sort(F.array(*[F.lit(source) for source, _, _ in entries])), i)
         for i, entries in enumerate(layouts or [STAGING_LAYOUT])])
-    return first.withColumn("layout", layout).withColumn("header_ok", layout.isNotNull())
+    places = F.coalesce(*[
+        F.when(F.col("layout") == i, F.array(*[
+            F.array_position("header_fields", source).cast("int") for source, _, _ in entries]))
+        for i, entries in enumerate(layouts or [STAGING_LAYOUT])])
+    return (first.withColumn("layout", layout).withColumn("header_ok", layout.isNotNull())
+            .withColumn("places", places))
 
 
 def classify_lines(lines: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
@@ -96,9 +103,9 @@ def field_by_name(name: str, fields: str = "fields", header: str = "header_field
 
 def staged_field(name: str, layouts: list[Layout] | None = None) -> Column:
     """A classified line's field for staging column ``name``; NULL if its layout has none."""
-    fields = [F.when(F.col("layout") == i, field_by_name(source))
+    fields = [F.when(F.col("layout") == i, F.try_element_at("fields", F.get("places", F.lit(at))))
               for i, entries in enumerate(layouts or [STAGING_LAYOUT])
-              for source, staging, _ in entries if staging == name]
+              for at, (_, staging, _) in enumerate(entries) if staging == name]
     return F.coalesce(*fields) if fields else F.lit(None).cast("string")
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 import feed_reference as ref
 from starforge.operators.feed import (
-    apply_mapping, classify_lines, field_by_name, file_headers, quarantine, staged_rows)
+    apply_mapping, classify_lines, field_by_name, file_headers, mapped_strings, quarantine, staged_rows)
 from starforge.operators.feed_audit import file_audit, late_lines, redelivered_files, schema_check
 from starforge.plans.feed_jobs import read_feed
+from starforge.session import written
 from starforge.sources.landing import read_landed_files
 
 
@@ -161,3 +162,11 @@ def test_staging_the_same_feed_twice_doubles_the_rows(spark, data_root, scratch)
     assert twice.count() == 2 * n
     assert Counter(tuple(r) for r in twice.collect()) == Counter(
         {k: 2 * v for k, v in Counter(tuple(r) for r in once.collect()).items()})
+
+
+def test_lines_do_not_look_their_header_up(spark):
+    lines = spark.createDataFrame([("f", 1, None, "header")],
+                                  "source_file string, line_no long, landed_at timestamp, line string")
+    classified = written(classify_lines(lines), "lines")
+    for found in (mapped_strings(classified), quarantine(lines, classified)):
+        assert "array_position" not in found._jdf.queryExecution().optimizedPlan().toString()
