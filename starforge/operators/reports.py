@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import ratio
 from starforge.operators.keys import assign_keys
+from starforge.operators.levels import sums_at_every_level
 from starforge.operators.transform import SILVER_NAMES
 from starforge.schemas import DimensionSpec
 from starforge.session import written
@@ -124,15 +125,12 @@ def sales_cube(silver: DataFrame, levels: tuple[str, ...] = ("Year", "Model_cate
     """Rows, revenue, units and revenue per unit for every subset of ``levels``.
 
     ``grouped_by`` names the subset; columns outside it are NULL.  Rows are summed
-    at the finest level first, so only those sums are repeated for each subset.
+    at the finest level first, and each other level from a smaller one above it.
     """
     finest = silver.groupBy(*levels).agg(
         F.count(F.lit(1)).alias("sale_rows"), F.sum("Revenue").alias("Revenue"),
         F.sum("Units_Sold").alias("Units_Sold"))
-    name = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels])
-    sums = finest.cube(*levels).agg(
-        name.alias("grouped_by"),
-        *[F.sum(c).alias(c) for c in ("sale_rows", "Revenue", "Units_Sold")])
+    sums = sums_at_every_level(finest, levels, ("sale_rows", "Revenue", "Units_Sold"))
     # The grand total of no rows is no row.
     return sums.where("sale_rows is not null").select(
         "grouped_by", *levels, "sale_rows", "Revenue", "Units_Sold",

@@ -11,6 +11,7 @@ from starforge.operators.branch_days import forecast_units, names_at
 from starforge.operators.dependencies import column_dependencies
 from starforge.operators.price_sketches import daily_prices, price_quantiles
 from starforge.operators.quality import profile
+from starforge.operators.reports import sales_cube
 from starforge.operators.similar_names import similar_names
 from starforge.plans.star_load import StarLocations, load_batch, refreshed_fact
 from starforge.schemas import STAGING_SCHEMA
@@ -146,3 +147,20 @@ def test_dependencies_compare_values_in_their_own_types(spark):
                      ("name", "n"): (3, 2, 0), ("n", "name"): (3, 2, 0),
                      ("price", "n"): (4, 2, 1), ("n", "price"): (4, 2, 1)}
     assert all(tuple(r)[2:] == (0, 0, 0) for r in column_dependencies(rows.limit(0)).collect())
+
+
+def test_no_sale_is_repeated_for_each_level_of_the_summary(spark):
+    rows = spark.createDataFrame([(2020, "A", None, 1), (2020, "A", None, 2), (2021, None, "D", None)],
+                                 "Year int, Branch_ID string, Dealer_ID string, Revenue long")
+    cube = sales_cube(rows.selectExpr("*", "1L AS Units_Sold"), ("Year", "Branch_ID", "Dealer_ID"))
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    found = Counter((r.grouped_by, r.Year, r.Branch_ID, r.Dealer_ID, r.sale_rows, r.Revenue) for r in cube.collect())
+    want = Counter()
+    for size in range(4):
+        for level in combinations(("Year", "Branch_ID", "Dealer_ID"), size):
+            for year, branch, dealer, n, revenue in ((2020, "A", None, 2, 3), (2021, None, "D", 1, None)):
+                if level:
+                    want[",".join(level), year if "Year" in level else None, branch if "Branch_ID" in level else None,
+                         dealer if "Dealer_ID" in level else None, n, revenue] += 1
+    want["", None, None, None, 3, 3] += 1
+    assert found == want
