@@ -164,3 +164,19 @@ def test_no_sale_is_repeated_for_each_level_of_the_summary(spark):
                          dealer if "Dealer_ID" in level else None, n, revenue] += 1
     want["", None, None, None, 3, 3] += 1
     assert found == want
+
+
+def test_summary_is_summed_by_key_level_by_level(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("B1", "D", "M-1", 10, 1, "DT00001", 1, 1, 2024, "b", "d", "p"),
+                                  (None, "D", "M-2", 20, 2, "DT00001", 1, 1, 2024, "b", "d", "p")], STAGING_SCHEMA)
+    where = StarLocations.under(spark, scratch)
+    load_batch(spark, rows, where)
+    kept, write = [], where.store.write
+    monkeypatch.setattr(where.store, "write", lambda name, df: (kept.append(df), write(name, df)))
+    star_versions.refresh_summary(where.store)
+    [summary] = kept
+    assert "Expand" not in summary._jdf.queryExecution().optimizedPlan().toString()
+    assert dict(summary.dtypes)["Branch_ID"] == "bigint"
+    found = {(r.Branch_ID, r.Revenue) for r in
+             star_versions.read_summary(where.store).where("grouped_by = 'Branch_ID'").collect()}
+    assert found == {("B1", 10), (None, 20)}
