@@ -10,7 +10,7 @@ from starforge.operators.facts import fact_with_ids, star_join, upsert_fact
 from starforge.operators.incremental import between_marks, extract_increment, next_mark
 from starforge.operators.keys import assign_keys
 from starforge.plans import star_load
-from starforge.plans.star_load import StarLocations, load_batch, refreshed_fact
+from starforge.plans.star_load import StarLocations, load_batch, merge_fact, read_fact, refreshed_fact
 from starforge.schemas import DIM_BRANCH, SALES_STAR, STAGING_SCHEMA
 from starforge.sources.store import TableStore
 
@@ -248,3 +248,14 @@ def test_nothing_new_writes_nothing(spark, scratch):
     for table in ("gold_dim_branch", "gold_factsales"):
         assert not where.store.exists(table)
     assert where.store.read("water_table").first()[0] == "DT00000"
+
+
+def test_a_merge_sums_its_grains_once(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    merge_fact(store, spark.createDataFrame([(5, 1, 5.0, 1, 1, 1, 1), (7, 1, 7.0, 1, 1, 1, 40)], FACT))
+    merged, write = [], store.write_parts
+    monkeypatch.setattr(store, "write_parts", lambda name, df, by: (merged.append(df), write(name, df, by)))
+    merge_fact(store, spark.createDataFrame([(2, 1, 2.0, 1, 1, 1, 1), (4, 1, 4.0, 1, 1, 1, 1)], FACT))
+    [df] = merged
+    assert "Aggregate" not in df._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in read_fact(store).collect()} == {(6, 2, 3.0, 1, 1, 1, 1), (7, 1, 7.0, 1, 1, 1, 40)}
