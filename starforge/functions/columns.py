@@ -63,13 +63,11 @@ def csv_fields(line: Column | str) -> Column:
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2),
-                                 '""', '"')
-        value = F.when(quoted, inner).otherwise(f)
-        return F.nullif(value, F.lit(""))
+        inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+        return F.when(quoted, inner).otherwise(f)
 
-    return F.when(text.contains('"'), F.transform(raw, unquote)).otherwise(
-        F.transform(F.split(text, ","), lambda f: F.nullif(f, F.lit(""))))
+    fields = F.when(text.contains('"'), F.transform(raw, unquote)).otherwise(F.split(text, ","))
+    return F.transform(fields, lambda f: F.nullif(f, F.lit("")))
 
 
 def latest_value(order: Column | str, value: Column | str) -> Column:

@@ -51,7 +51,7 @@ def staged_columns(layouts: list[Layout] | None = None) -> dict[str, str]:
 def strip_cr(line: Column | str) -> Column:
     """The line without one final carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"\r\z", "")
+    return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
 def file_headers(lines: DataFrame, layouts: list[Layout] | None = None) -> DataFrame:
@@ -82,7 +82,9 @@ def classify_lines(lines: DataFrame, layouts: list[Layout] | None = None) -> Dat
     out = (lines.withColumn("text", strip_cr("line"))
                 .join(headers, "source_file", "left")
                 .withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
-                .withColumn("fields", csv_fields("text")))
+                # Exploded from one element, so that a filter on the kind, which counts the
+                # fields, cannot move below and split every line a second time.
+                .select("*", F.explode(F.array(csv_fields("text"))).alias("fields")))
     kind = (F.when(F.col("text") == "", "blank")
              .when(~F.col("header_ok"), "bad_header")
              .when(F.col("line_no") == 1, "header")

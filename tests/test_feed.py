@@ -12,6 +12,7 @@ from starforge.operators.feed import (
     apply_mapping, classify_lines, field_by_name, file_headers, mapped_strings, quarantine, staged_rows)
 from starforge.operators.feed_audit import file_audit, late_lines, redelivered_files, schema_check
 from starforge.plans.feed_jobs import read_feed
+from starforge.schemas import STAGING_NAMES
 from starforge.session import written
 from starforge.sources.landing import read_landed_files
 
@@ -170,3 +171,11 @@ def test_lines_do_not_look_their_header_up(spark):
     classified = written(classify_lines(lines), "lines")
     for found in (mapped_strings(classified), quarantine(lines, classified)):
         assert "array_position" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_line_is_split_once(spark):
+    lines = spark.createDataFrame([("f", 1, None, ",".join(STAGING_NAMES)), ("f", 2, None, 'B,"D ""x"", y"' + ",1" * 10)],
+                                  "source_file string, line_no long, landed_at timestamp, line string")
+    rows = mapped_strings(classify_lines(lines))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert [r.Dealer_ID for r in rows.collect()] == ['D "x", y']
