@@ -160,6 +160,14 @@ def staged_rows(lines: DataFrame, on_error: str = "fail", keep_source: bool = Fa
                          layouts=layouts)
 
 
+def _reason(columns: dict[str, str], kind: str = "kind") -> Column:
+    """Why a line of string columns cannot be staged cleanly; NULL if it can."""
+    bad_number = F.array_contains(
+        F.array(F.lit(False), *conversion_failures(columns)), True)
+    return (F.when(F.col(kind).isin("bad_header", "repeated_header", "field_count"), F.col(kind))
+             .when((F.col(kind) == "row") & bad_number, "bad_number"))
+
+
 def quarantine(lines: DataFrame, classified: DataFrame | None = None,
                layouts: list[Layout] | None = None) -> DataFrame:
     """Landed lines that cannot be staged cleanly, with the first reason that applies."""
@@ -167,10 +175,26 @@ def quarantine(lines: DataFrame, classified: DataFrame | None = None,
     columns = {n: k for n, k in staged_columns(layouts).items() if k != "string"}
     mapped = c.select("source_file", "line_no", "kind", "line",
                       *[staged_field(n, layouts).alias(n) for n in columns])
-    bad_number = F.array_contains(
-        F.array(F.lit(False), *conversion_failures(columns)), True)
-    reason = (F.when(F.col("kind").isin("bad_header", "repeated_header", "field_count"),
-                     F.col("kind"))
-               .when((F.col("kind") == "row") & bad_number, "bad_number"))
-    return (mapped.select("source_file", "line_no", reason.alias("reason"), "line")
+    return (mapped.select("source_file", "line_no", _reason(columns).alias("reason"), "line")
             .where("reason is not null"))
+
+
+def rows_and_quarantine(lines: DataFrame, on_error: str = "fail",
+                        layouts: list[Layout] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of landed lines with their file, and the lines of :func:`quarantine`.
+
+    Lines are split and converted once, into one written table that both are read
+    from.  It keeps the text only of lines that are set aside.
+    """
+    columns = staged_columns(layouts)
+    # Only lines that give a row are converted, so that no other one can fail the job.
+    strings = classify_lines(lines, layouts).where(~F.col("kind").isin("blank", "header")).select(
+        "source_file", "line_no", F.col("kind").alias("_kind"), F.col("line").alias("_line"),
+        *[F.when(F.col("kind") == "row", staged_field(n, layouts)).alias(n) for n in columns])
+    strings = strings.withColumn("_reason", _reason(columns, "_kind")).withColumn(
+        "_line", F.when(F.col("_reason").isNotNull(), F.col("_line")))
+    both = written(apply_mapping(strings, on_error, layouts=layouts, keep=[
+        "source_file", "line_no", "_kind", "_reason", "_line"]), "feed-lines")
+    aside = both.where("_reason is not null").select(
+        "source_file", "line_no", F.col("_reason").alias("reason"), F.col("_line").alias("line"))
+    return both.where("_kind = 'row'").select("source_file", *columns), aside

@@ -13,13 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.feed import (
-    STAGING_LAYOUT, Layout, apply_mapping, classify_lines, mapped_strings, quarantine,
+    STAGING_LAYOUT, Layout, apply_mapping, classify_lines, mapped_strings, rows_and_quarantine,
     staged_columns, staged_rows)
 from starforge.operators.feed_audit import file_audit, late_lines, redelivered_files as _redelivered
 from starforge.operators.feed_audit import schema_check as _schema_check
 from starforge.plans.common import table
 from starforge.schemas import STAGING_NAMES
-from starforge.session import run_folder, written
+from starforge.session import run_folder
 from starforge.sources.landing import read_landed_files
 
 LANDING = "landing_lines"
@@ -60,12 +60,9 @@ def stage_feed(lines: DataFrame, staging_path: str, quarantine_path: str,
     """
     spark = lines.sparkSession
     load = f"load_id={load_id or uuid.uuid4().hex}"
-    # Both results come from lines that are split and classified once.
-    classified = written(classify_lines(lines, layouts).drop("text", "header_text"), "feed-lines")
     source = ["source_file"] if keep_source else []
-    rows = apply_mapping(mapped_strings(classified, layouts), on_error, source, layouts=layouts)
-    aside = quarantine(lines, classified, layouts)
-    rows.write.mode("overwrite").parquet(f"{staging_path}/{load}")
+    rows, aside = rows_and_quarantine(lines, on_error, layouts)
+    rows.select(*source, *staged_columns(layouts)).write.mode("overwrite").parquet(f"{staging_path}/{load}")
     aside.write.mode("overwrite").parquet(f"{quarantine_path}/{load}")
     return (spark.read.parquet(staging_path).select(*source, *staged_columns(layouts)),
             spark.read.parquet(quarantine_path).select(*aside.columns))
