@@ -80,7 +80,9 @@ def classify_lines(lines: DataFrame, layouts: list[Layout] | None = None) -> Dat
     """Attach text, fields, header and line class to every landed line."""
     headers = written(file_headers(lines, layouts), "feed-headers")
     out = (lines.withColumn("text", strip_cr("line"))
-                .join(headers, "source_file", "left")
+                # One row for each file: sent to the lines, however its size is estimated,
+                # as a shuffle by file would gather each file's lines in one task.
+                .join(F.broadcast(headers), "source_file", "left")
                 .withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
                 # Exploded from one element, so that a filter on the kind, which counts the
                 # fields, cannot move below and split every line a second time.
