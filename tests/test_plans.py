@@ -69,3 +69,92 @@ def test_profile_estimates_within_five_percent(spark, data_root):
         assert abs(prof[c]["approx_distinct"] - exact[c]) <= 0.05 * exact[c]
         assert prof[c]["rows"] == total
         assert prof[c]["nulls"] == df.where(F.col(c).isNull()).count()
+
+
+LINES = "source_file string, line_no long, landed_at timestamp, line string"
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark sends no table to the tasks on its own account, as with tables too large for that."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, old)
+
+
+def test_lines_do_not_move_to_their_headers(spark, no_small_tables):
+    from starforge.operators.feed import classify_lines
+
+    lines = spark.createDataFrame([("a.csv", 1, None, "x"), ("a.csv", 2, None, "1")], LINES)
+    text = plan(classify_lines(lines))
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
+def test_only_lines_of_copies_move_to_be_compared(spark, no_small_tables):
+    from starforge.operators.feed_audit import true_copies
+
+    lines = spark.createDataFrame([("a.csv", 1, None, "x"), ("b.csv", 1, None, "x"),
+                                   ("c.csv", 1, None, "y")], LINES)
+    copies = spark.createDataFrame([("b.csv", "a.csv", 1), ("c.csv", "a.csv", 1)],
+                                   "source_file string, original_file string, n long")
+    found = true_copies(copies, lines, lines)
+    assert plan(found).count("BroadcastHashJoin") == 2
+    assert [r["source_file"] for r in found.collect()] == ["b.csv"]
+
+
+def test_incoming_members_are_read_once(spark, scratch):
+    from starforge.plans.star_load import merge_dimensions
+    from starforge.schemas import SALES_STAR
+    from starforge.sources.store import TableStore
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    spec = next(d for d in SALES_STAR.dimensions if d.table == "gold_dim_branch")
+    rows = spark.sparkContext.parallelize([("B1", "one"), ("B2", "two"), ("B3", None)], 1).map(counted)
+    members = spark.createDataFrame(rows, "Branch_ID string, BranchName string")
+    store = TableStore(spark, f"{scratch}/members-once")
+    merge_dimensions(store, lambda _: members, specs=[spec])
+    assert store.read(spec.table).count() == 3 and read.value == 3
+
+
+def test_first_fact_merge_keeps_rows_of_all_ranges(spark, scratch):
+    from starforge.plans.star_load import merge_fact, read_fact
+    from starforge.schemas import SALES_STAR
+    from starforge.sources.store import TableStore
+
+    def fact(*rows):
+        return spark.createDataFrame([(r, 1, float(r), 1, 1, 1, day) for r, day in rows],
+                                     "Revenue long, Units_Sold long, RevPerUnit double, dim_branch_key long, "
+                                     "dim_dealer_key long, dim_model_key long, dim_date_key long")
+
+    for day in (1, None):
+        root = f"{scratch}/first-merge-{day}"
+        fact((10, 1), (11, 2), (12, 900), (12, 900), (13, None)).write.parquet(
+            f"{root}/seed/{SALES_STAR.fact_table}.parquet")
+        store = TableStore(spark, f"{root}/gold", seed=f"{root}/seed")
+        merge_fact(store, fact((20, day)))
+        got = sorted(r["Revenue"] for r in read_fact(store).collect())
+        assert got == sorted({1: [20, 11, 12, 12, 13], None: [10, 11, 12, 12, 20]}[day])
+
+
+def test_only_touched_grains_are_summed_with_all_their_rows(spark):
+    from pyspark.sql import functions as F
+    from starforge.operators.facts import touched_grains
+    from starforge.schemas import SALES_STAR
+
+    ids = SALES_STAR.business_keys
+    rows = spark.createDataFrame(
+        [(*key, revenue, 1, new) for key, revenue, new in [
+            (("a",) * 4, 1, False), (("a",) * 4, 2, True), (("b",) * 4, 4, False),
+            ((None,) * 4, 8, False), ((None,) * 4, 16, True)]],
+        ", ".join(f"{i} string" for i in ids) + ", Revenue long, Units_Sold long, new boolean")
+    dims = {d.name: spark.createDataFrame([("a", 1), ("b", 2)], f"{d.business_key} string, {d.surrogate_key} long")
+            for d in SALES_STAR.dimensions}
+    got = touched_grains(rows, F.col("new"), dims).collect()
+    assert sorted((r["Revenue"], r["dim_date_key"]) for r in got) == [(3, 1), (24, None)]
