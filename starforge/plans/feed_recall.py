@@ -12,6 +12,8 @@ to do.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,15 +82,28 @@ def recall_files(files: DataFrame, history: DataFrame, where: StarLocations, lo:
         staged_feed(store, _landing_days(files)).join(names, "source_file", "left_semi"),
         lo, mark, star.cursor)
     grains = written(recalled.select(*ids).distinct(), "recalled-grains")
-    if not grains.isEmpty():
+    # One value for each day of the calendar at most.
+    days = [r[0] for r in grains.select(star.cursor).distinct().collect()]
+    if days:
         left = staged_feed(store).join(names, "source_file", "left_anti")
         left = between_marks(history.select(*STAGING_NAMES).unionByName(left.select(*STAGING_NAMES)),
                              lo, mark, star.cursor)
+        is_recent = F.col(star.cursor) >= F.lit(min(days))
 
         def members_of(spec) -> DataFrame:
-            """Members of the recalled rows with their latest name in other rows, or their old one."""
-            touched = grains.select(spec.business_key).distinct()
-            latest = latest_members(left.join(touched, spec.business_key, "left_semi"), spec, star.cursor)
+            """Members of the recalled rows with their latest name in other rows, or their old one.
+
+            Rows before the first recalled day are read only for members without a later row.
+            """
+            touched = grains.select(spec.business_key).dropna().distinct()
+
+            def latest_of(members: DataFrame, rows: DataFrame) -> DataFrame:
+                return latest_members(rows.join(members, spec.business_key, "left_semi"), spec, star.cursor)
+
+            latest = written(latest_of(touched, left.where(is_recent)), f"recent-{spec.name}")
+            missing = touched.join(latest, spec.business_key, "left_anti")
+            if not missing.isEmpty():
+                latest = latest.unionByName(latest_of(missing, left.where(~is_recent)))
             if before[spec.table] is None:
                 return latest
             old = spark.read.parquet(before[spec.table]).select(*latest.columns)
@@ -97,7 +112,7 @@ def recall_files(files: DataFrame, history: DataFrame, where: StarLocations, lo:
 
         merge_dimensions(store, members_of, star,
                          [d for d in star.dimensions if d.attributes and not d.derived_from_key])
-        _restore_grains(store, grains, left, before[star.fact_table], star)
+        _restore_grains(store, grains, left.where(F.col(star.cursor).isin(days)), before[star.fact_table], star)
         if where.catalog_schema:
             register_star(spark, store, where.catalog_schema, star)
     _replace_files(store, files)
@@ -130,8 +145,9 @@ def feed_recall(spark: SparkSession, tables_dir: str, source_files: list[str] |
     """
     where = StarLocations.under(spark, run_folder(spark, "recall"), seed=tables_dir)
     store, lines, history = where.store, landing(spark, tables_dir), staging(spark, tables_dir)
-    stage_files(lines, store)
-    lay_out_fact(store)
+    with ThreadPoolExecutor(max_workers=2) as pool:  # two tables that do not need each other
+        for step in [pool.submit(stage_files, lines, store), pool.submit(lay_out_fact, store)]:
+            step.result()
     lo, before = read_mark(store), star_version(store)
     load_batch(spark, history.select(*STAGING_NAMES).unionByName(
         staged_feed(store).select(*STAGING_NAMES)), where)

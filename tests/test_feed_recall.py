@@ -85,3 +85,20 @@ def test_a_stopped_recall_ends_as_an_uninterrupted_one(spark, scratch, monkeypat
     assert {r.source_file for r in recall.staged_feed(store).collect()} == {"good.csv"}
     names = {r.Branch_ID: r.BranchName for r in store.read("gold_dim_branch").collect()}
     assert (names["B1"], names["B2"]) == (max("old", "new"), "two")
+
+
+def test_a_recall_gives_members_the_latest_name_left(spark, scratch):
+    """B1 keeps a later row than the recalled one, B2 only an earlier one."""
+    where = StarLocations.under(spark, scratch)
+    history = spark.createDataFrame([(b, "D1", "M-1", 5, 1, d, 1, 1, 2020, n, "d", "p") for b, d, n in [
+        ("B1", "DT00100", "early"), ("B1", "DT00300", "late"), ("B2", "DT00100", "early")]], STAGING_SCHEMA)
+    lay_out_fact(where.store)
+    before = star_version(where.store)
+    bad = landed("bad.csv", 5, ("B1", 2, "DT00300", "wrong"), ("B2", 2, "DT00200", "wrong"))
+    recall.stage_files(spark.createDataFrame(bad, LINES), where.store)
+    load_batch(spark, history.unionByName(
+        recall.staged_feed(where.store).drop("source_file", "landed_at")), where)
+    files = spark.createDataFrame([("bad.csv", datetime(2024, 1, 5))], "source_file string, landed_at timestamp")
+    recall.recall_files(files, history, where, "DT00000", before)
+    names = {r.Branch_ID: r.BranchName for r in where.store.read("gold_dim_branch").collect()}
+    assert names == {"B1": "late", "B2": "early"}

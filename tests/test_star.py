@@ -259,3 +259,20 @@ def test_a_merge_sums_its_grains_once(spark, scratch, monkeypatch):
     [df] = merged
     assert "Aggregate" not in df._jdf.queryExecution().optimizedPlan().toString()
     assert {tuple(r) for r in read_fact(store).collect()} == {(6, 2, 3.0, 1, 1, 1, 1), (7, 1, 7.0, 1, 1, 1, 40)}
+
+
+def test_grains_of_new_date_ranges_are_not_merged(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    merge_fact(store, spark.createDataFrame([(5, 1, 5.0, 1, 1, 1, 1)], FACT))
+    merged, write = [], store.write_parts
+
+    def watched(name, df, by, **options):
+        merged.extend(r["dim_date_key"] for r in df.collect())
+        write(name, df, by, **options)
+
+    monkeypatch.setattr(store, "write_parts", watched)
+    merge_fact(store, spark.createDataFrame([(2, 1, 2.0, 1, 1, 1, 2), (4, 1, 4.0, 1, 1, 1, 900)], FACT))
+    merge_fact(store, spark.createDataFrame([(8, 1, 8.0, 1, 1, 1, None)], FACT))
+    assert sorted(merged) == [1, 2]
+    assert {(r["Revenue"], r["dim_date_key"]) for r in read_fact(store).collect()} == {
+        (5, 1), (2, 2), (4, 900), (8, None)}
